@@ -2,33 +2,44 @@
 
 Each writer returns the written data read back from storage, so that a job's result is what
 was stored and the computation before the write runs once.
+
+Delimited text keeps tabs, newlines and carriage returns inside quoted values and tells the
+empty string from NULL; NULL is written as ``\\N``, so a text value of exactly ``\\N`` reads
+back as NULL.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+_TEXT_OPTIONS = {
+    "quote": '"', "escape": '"', "nullValue": "\\N", "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
 
 def _ddl(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
+def _write(df: DataFrame, path: str, sep: str) -> None:
+    (df.write.mode("overwrite").options(**_TEXT_OPTIONS).option("sep", sep)
+     .option("emptyValue", '""').csv(path))
+
+
+def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = "\t") -> DataFrame:
+    """Delimited text written by these sinks. Records may span lines (quoted newlines)."""
+    return (spark.read.schema(schema).options(**_TEXT_OPTIONS).option("sep", sep)
+            .option("multiLine", True).csv(path))
+
+
 def sink_key_value(df: DataFrame, path: str, sep: str = "\t") -> DataFrame:
     """Flat fields as delimited text part files (one per partition), with no header.
 
     Text has no types, so the stored rows are read back with the frame's own schema."""
-    spark = df.sparkSession
     schema = _ddl(df)
-    (df.write.mode("overwrite").option("sep", sep).option("quote", '"').option("escape", '"')
-     .option("nullValue", "\\N").option("emptyValue", '""').csv(path))
-    return _read_back(spark, path, schema, sep)
-
-
-def _read_back(spark: SparkSession, path: str, schema: str, sep: str) -> DataFrame:
-    # Values may hold carriage returns or tabs inside quotes, so records can span lines.
-    return (spark.read.schema(schema).option("sep", sep).option("quote", '"')
-            .option("escape", '"').option("nullValue", "\\N").option("multiLine", True)
-            .csv(path))
+    _write(df, path, sep)
+    return read_delimited(df.sparkSession, path, schema, sep)
 
 
 def sink_single_file(df: DataFrame, path: str, order: list[Column | str] | None = None,
@@ -38,19 +49,13 @@ def sink_single_file(df: DataFrame, path: str, order: list[Column | str] | None
     The sort runs distributed (range partitioning); merging the sorted partitions in order
     into one writer keeps the global order.
     """
-    spark = df.sparkSession
     schema = _ddl(df)
     out = df.orderBy(*order) if order else df
-    (out.coalesce(1).write.mode("overwrite").option("sep", sep).option("quote", '"')
-     .option("escape", '"').option("nullValue", "\\N").option("emptyValue", '""').csv(path))
-    back = _read_back(spark, path, schema, sep)
+    _write(out.coalesce(1), path, sep)
+    back = read_delimited(df.sparkSession, path, schema, sep)
     return back.orderBy(*order) if order else back
 
 
 def sink_text_lines(df: DataFrame, path: str) -> None:
     """A single string column as plain text lines."""
     df.write.mode("overwrite").text(path)
-
-
-def read_back_text(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path)
