@@ -44,10 +44,10 @@ def parse_truncated_int(text: Column | str) -> Column:
         F.lit(None).cast("int"))
 
 
-def parse_decimal(text: Column | str) -> Column:
+def parse_decimal(text: Column | str, trim: bool = False) -> Column:
     """A decimal number from text (optional sign, digits, optional fraction) as a double, else
-    NULL."""
-    t = F.trim(_col(text))
+    NULL. With ``trim``, surrounding spaces are allowed."""
+    t = F.trim(_col(text)) if trim else _col(text)
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double")).otherwise(
         F.lit(None).cast("double"))
 

@@ -26,42 +26,57 @@ def join_lookup(df: DataFrame, dim: DataFrame, on, how: str = "left",
     return df.join(bounded_broadcast(dim, max_rows), on, how)
 
 
+# Largest box table that is inlined into the query as a literal array.
+INLINE_BOXES = 1000
+
+
 def first_containing_box(points: DataFrame, boxes: DataFrame, x: str, y: str,
                          box_id: str = "area_id", payload: str = "address",
                          x_min: str = "lat_min", x_max: str = "lat_max",
                          y_min: str = "lon_min", y_max: str = "lon_max",
-                         key: str = "facility_id", cell: float | None = None,
-                         max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """For each point, the payload of the containing box with the lowest id (NULL if none).
-
-    Boxes are half-open: min <= coordinate < max. With a small box table the boxes are
-    broadcast and tested against every point in place. Otherwise both sides are keyed by the
-    grid cells of size ``cell`` they touch, which turns the range test into an equi-join.
-    Returns ``key`` plus ``_box_id`` and ``_payload`` for every point row (points without
-    coordinates included).
+                         key: str = "facility_id", cell: float | None = None) -> DataFrame:
+    """Adds ``_box_id`` and ``_payload``: the containing box with the lowest id (NULL if none).
+
+    Boxes are half-open: min <= coordinate < max. A box table proven small is inlined as a
+    literal array and searched per point in one projection, with no join and no shuffle.
+    Otherwise both sides are keyed by the grid cells of size ``cell`` that they touch, which
+    turns the range test into an equi-join; points (unique in ``key``) are then regrouped.
     """
-    def inside(p: DataFrame, b: DataFrame) -> Column:
-        return ((b[x_min] <= p[x]) & (p[x] < b[x_max]) &
-                (b[y_min] <= p[y]) & (p[y] < b[y_max]))
-
-    b = boxes.select(F.col(box_id).alias("_box_id"), F.col(payload).alias("_payload"),
-                     x_min, x_max, y_min, y_max)
-    p = points.select(key, x, y)
-    if cell is None and has_at_most(b, max_rows):
-        joined = p.join(F.broadcast(b), inside(p, b), "left")
-    else:
-        size = cell or 0.01
-        b = b.withColumn("_cx", F.explode(F.sequence(F.floor(F.col(x_min) / size).cast("bigint"),
-                                                     F.floor(F.col(x_max) / size).cast("bigint"))))
-        b = b.withColumn("_cy", F.explode(F.sequence(F.floor(F.col(y_min) / size).cast("bigint"),
-                                                     F.floor(F.col(y_max) / size).cast("bigint"))))
-        p = (p.withColumn("_cx", F.floor(F.col(x) / size).cast("bigint"))
-             .withColumn("_cy", F.floor(F.col(y) / size).cast("bigint")))
-        joined = p.join(b, (p["_cx"] == b["_cx"]) & (p["_cy"] == b["_cy"]) & inside(p, b), "left")
-    best = F.min_by(F.struct("_box_id", "_payload"), F.col("_box_id"))
-    return (joined.groupBy(key).agg(best.alias("_best"))
-            .select(key, F.col("_best._box_id").alias("_box_id"),
-                    F.col("_best._payload").alias("_payload")))
+    b = boxes.select(F.col(box_id).alias("id"), F.col(payload).alias("payload"),
+                     F.col(x_min).cast("double").alias("x0"), F.col(x_max).cast("double").alias("x1"),
+                     F.col(y_min).cast("double").alias("y0"), F.col(y_max).cast("double").alias("y1"))
+    px, py = F.col(x), F.col(y)
+    if cell is None and has_at_most(b, INLINE_BOXES):
+        rows = b.collect()
+        literal = F.array(*[F.struct(F.lit(r.id).alias("id"), F.lit(r.payload).alias("payload"),
+                                     F.lit(r.x0).alias("x0"), F.lit(r.x1).alias("x1"),
+                                     F.lit(r.y0).alias("y0"), F.lit(r.y1).alias("y1"))
+                            for r in rows]) if rows else None
+        if literal is None:
+            return points.withColumn("_box_id", F.lit(None)).withColumn("_payload", F.lit(None).cast("string"))
+        hits = F.filter(literal, lambda r: (r["x0"] <= px) & (px < r["x1"]) &
+                        (r["y0"] <= py) & (py < r["y1"]))
+        best = F.array_min(hits)
+        return (points.withColumn("_best", best)
+                .withColumn("_box_id", F.col("_best.id"))
+                .withColumn("_payload", F.col("_best.payload")).drop("_best"))
+    size = cell or 0.01
+    cells = (b.withColumn("_cx", F.explode(F.sequence(F.floor(F.col("x0") / size).cast("bigint"),
+                                                      F.floor(F.col("x1") / size).cast("bigint"))))
+             .withColumn("_cy", F.explode(F.sequence(F.floor(F.col("y0") / size).cast("bigint"),
+                                                     F.floor(F.col("y1") / size).cast("bigint")))))
+    keyed = (points.withColumn("_cx", F.floor(px / size).cast("bigint"))
+             .withColumn("_cy", F.floor(py / size).cast("bigint")))
+    cond = ((keyed["_cx"] == cells["_cx"]) & (keyed["_cy"] == cells["_cy"]) &
+            (cells["x0"] <= keyed[x]) & (keyed[x] < cells["x1"]) &
+            (cells["y0"] <= keyed[y]) & (keyed[y] < cells["y1"]))
+    joined = keyed.join(cells, cond, "left")
+    others = [c for c in points.columns if c != key]
+    return (joined.groupBy(keyed[key]).agg(
+        *[F.first(keyed[c]).alias(c) for c in others],
+        F.min_by(F.struct(cells["id"], cells["payload"]), cells["id"]).alias("_best"))
+        .select(key, *others, F.col("_best.id").alias("_box_id"),
+                F.col("_best.payload").alias("_payload")))
 
 
 def as_column(c: Column | str) -> Column:
