@@ -15,7 +15,7 @@ ACCESS_LOG_PATTERN = (r'^([^ ]*) ([^ ]*) ([^ ]*) (-|\[[^\]]*\]) ([^ "]*|"[^"]*")
 
 # The same pattern with the space that opens the optional pair captured as group 8, so that
 # a present-but-empty referer can be told from an absent one. Referer and agent move to 9, 10.
-_MARKED_PATTERN = ACCESS_LOG_PATTERN.replace('(?: (', '(?:( )(')
+MARKED_ACCESS_LOG_PATTERN = ACCESS_LOG_PATTERN.replace('(?: (', '(?:( )(')
 
 FIELDS = ("host", "identity", "user", "time", "request", "status", "size", "referer", "agent")
 
@@ -23,13 +23,13 @@ FIELDS = ("host", "identity", "user", "time", "request", "status", "size", "refe
 def parse_access_log(lines: DataFrame, value: str = "value", keep_value: bool = True) -> DataFrame:
     """The nine text fields of each line; all NULL when the line does not match in full."""
     v = F.col(value)
-    matched = v.rlike(_MARKED_PATTERN)
-    has_pair = F.regexp_extract(v, _MARKED_PATTERN, 8) == F.lit(" ")
+    matched = v.rlike(MARKED_ACCESS_LOG_PATTERN)
+    has_pair = F.regexp_extract(v, MARKED_ACCESS_LOG_PATTERN, 8) == F.lit(" ")
     groups = {name: i for i, name in enumerate(FIELDS[:7], start=1)}
     groups.update(referer=9, agent=10)
     cols = []
     for name in FIELDS:
-        extracted = F.regexp_extract(v, _MARKED_PATTERN, groups[name])
+        extracted = F.regexp_extract(v, MARKED_ACCESS_LOG_PATTERN, groups[name])
         present = matched & has_pair if name in ("referer", "agent") else matched
         cols.append(F.when(present, extracted).alias(name))
     front = [v.alias("value")] if keep_value else []
