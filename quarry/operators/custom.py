@@ -10,18 +10,32 @@ reaches its reducer as at most one partial result per task.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def ship_by_value(*functions: Callable | None) -> None:
+    """Sends the modules of user functions to the executors by value, so the workers need not
+    have those modules installed or on their path."""
+    for fn in functions:
+        module = sys.modules.get(getattr(fn, "__module__", None) or "")
+        if module is not None and module.__name__ not in ("__main__", "builtins"):
+            if not module.__name__.startswith(("pyspark", "numpy", "pandas")):
+                cloudpickle.register_pickle_by_value(module)
+
+
 def apply_scalar(df: DataFrame, fn: Callable, column: str, return_type: str,
                  out: str | None = None) -> DataFrame:
     """Adds ``fn`` applied to every value of a column, run on Arrow batches."""
     import pandas as pd
 
+    ship_by_value(fn)
+
     def run(values):
         return values.map(fn)
 
@@ -36,6 +50,8 @@ def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[tuple]],
     """A mapper: each input row (as a dict) gives any number of output tuples."""
     import pandas as pd
 
+    ship_by_value(fn)
+
     out_schema = schema if isinstance(schema, StructType) else None
     names = out_schema.names if out_schema else [f.split()[0] for f in schema.split(",")]
 
@@ -52,6 +68,8 @@ def reduce_groups(df: DataFrame, keys: list[str], fn: Callable, schema: StructTy
     columns, as dicts) and gives any number of output tuples."""
     import pandas as pd
 
+    ship_by_value(fn)
+
     names = schema.names if isinstance(schema, StructType) else [f.split()[0] for f in schema.split(",")]
 
     def run(pdf):
@@ -71,6 +89,8 @@ def map_reduce(df: DataFrame, mapper: Callable[[dict], Iterable[tuple]],
     result is a (key, value) table."""
     import pandas as pd
 
+    ship_by_value(mapper, reducer, combiner)
+
     schema = f"key {key_type}, value {value_type}"
 
     def map_and_combine(batches):
@@ -98,8 +118,27 @@ def map_reduce(df: DataFrame, mapper: Callable[[dict], Iterable[tuple]],
 
     mapped = df.mapInPandas(map_and_combine, schema)
 
-    def reduce_key(pdf):
-        key = pdf["key"].iloc[0]
-        return pd.DataFrame(list(reducer(key, pdf["value"].tolist())), columns=["key", "value"])
-
-    return mapped.groupBy("key").applyInPandas(reduce_key, schema)
+    def reduce_sorted(batches):
+        # Rows arrive sorted by key within the partition; each run of equal keys is one call
+        # to the reducer. A run may continue into the next batch, so the open run is carried.
+        from itertools import groupby
+        open_key, open_values = None, []
+        started = False
+        for pdf in batches:
+            out = []
+            for key, run in groupby(zip(pdf["key"].tolist(), pdf["value"].tolist()),
+                                    key=lambda kv: kv[0]):
+                values = [v for _, v in run]
+                if started and key == open_key:
+                    open_values.extend(values)
+                    continue
+                if started:
+                    out.extend(reducer(open_key, open_values))
+                open_key, open_values, started = key, values, True
+            if out:
+                yield pd.DataFrame(out, columns=["key", "value"])
+        if started:
+            yield pd.DataFrame(list(reducer(open_key, open_values)), columns=["key", "value"])
+
+    return (mapped.repartition("key").sortWithinPartitions("key")
+            .mapInPandas(reduce_sorted, schema))
