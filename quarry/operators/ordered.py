@@ -38,10 +38,12 @@ def carry_forward(df: DataFrame, keys: list[str], order: str, value: Column, out
     df = _chunked(df, order, chunk_size).withColumn("_tag", tagged)
     running = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
+    # The per-chunk summary is aggregated straight from the rows with map-side partial
+    # aggregation, so only about one row per chunk and task is shuffled for it.
+    chunks = df.groupBy(*keys, "_chunk").agg(F.max("_tag").alias("_last"))
     df = df.withColumn("_local", F.max("_tag").over(running))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = (df.groupBy(*keys, "_chunk").agg(F.max("_tag").alias("_last"))
-              .withColumn("_before", F.max("_last").over(earlier))
+    chunks = (chunks.withColumn("_before", F.max("_last").over(earlier))
               .select(*keys, "_chunk", "_before"))
     out_col = F.coalesce(F.col("_local"), F.col("_before"))["v"]
     return (_join_chunks(df, chunks, keys).withColumn(out, out_col)
@@ -58,11 +60,11 @@ def prefix_sum(df: DataFrame, keys: list[str], order: str, value: Column, out: s
     upper = Window.currentRow if inclusive else -1
     running = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(
         Window.unboundedPreceding, upper)
+    chunks = df.groupBy(*keys, "_chunk").agg(F.sum("_val").alias("_total"))
     df = df.withColumn("_local", F.coalesce(F.sum("_val").over(running), F.lit(0).cast("bigint")))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = (df.groupBy(*keys, "_chunk").agg(F.sum("_val").alias("_total"))
-              .withColumn("_before", F.coalesce(F.sum("_total").over(earlier),
-                                                F.lit(0).cast("bigint")))
+    chunks = (chunks.withColumn("_before", F.coalesce(F.sum("_total").over(earlier),
+                                                      F.lit(0).cast("bigint")))
               .select(*keys, "_chunk", "_before"))
     return (_join_chunks(df, chunks, keys)
             .withColumn(out, F.col("_local") + F.coalesce(F.col("_before"), F.lit(0).cast("bigint")))

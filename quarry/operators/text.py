@@ -109,7 +109,9 @@ def document_frequency(tf: DataFrame) -> DataFrame:
     The per-word counts are aggregated (partial counts per task) and joined back on the word;
     a word found in most documents makes that join skewed, which adaptive execution splits.
     """
-    df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    # Counting rows with tf > 0 (all of them) keeps the tf aggregation in this branch's plan
+    # identical to the other branch, so the tf stage is computed once and reused.
+    df = tf.groupBy("word").agg(F.count_if(F.col("tf") > 0).alias("df"))
     return tf.join(df, "word").select("word", "doc_id", "tf", "df")
 
 

@@ -11,7 +11,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import DEFAULT_STOPWORDS
+from quarry.functions.text import DEFAULT_STOPWORDS, header_id
 from quarry.operators import text as ops
 from quarry.session import scratch_path
 from quarry.sources.files import read_table
@@ -65,9 +65,10 @@ def document_frequency(spark: SparkSession, folder: str, stopwords=DEFAULT_STOPW
 
 def _scores(spark: SparkSession, folder: str, stopwords, integer_idf: bool = False) -> DataFrame:
     docs = _documents(spark, folder)
-    # N counts every document, including those without terms; it is one number, computed by
-    # its own small aggregation and used as a scalar.
-    n_docs = docs.select(F.count_distinct("doc_id")).scalar()
+    # N counts every document, including those without terms. Every document starts at a
+    # header, so N is the number of distinct header ids: a filter on the scan, used as a scalar.
+    headers = _lines(spark, folder, "headed/").select(header_id("value").alias("doc_id"))
+    n_docs = headers.where(F.col("doc_id").isNotNull()).select(F.count_distinct("doc_id")).scalar()
     tf_df = ops.document_frequency(ops.term_frequency(_terms(docs, stopwords)))
     return ops.tfidf(tf_df, n_docs, integer_idf)
 
