@@ -22,32 +22,27 @@ def parse_json_object(text: Column | str) -> Column:
     return F.when(is_object & ends_closed, v)
 
 
-def _field(obj: Column, name: str) -> Column:
+def field(obj: Column, name: str) -> Column:
+    """A top-level field of a VARIANT object, still as VARIANT (NULL when absent)."""
     return F.try_variant_get(obj, f"$.{name}", "variant")
 
 
-def _json_type(value: Column) -> Column:
-    return F.schema_of_variant(value)
+def json_string_field(value: Column) -> Column:
+    """A VARIANT value when it is a JSON string, as text; else NULL."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def json_string_field(obj: Column, name: str) -> Column:
-    """The field's value when it is a JSON string, else NULL."""
-    f = _field(obj, name)
-    return F.when(_json_type(f) == "STRING", F.try_variant_get(f, "$", "string"))
-
-
-def json_string_or_integer_field(obj: Column, name: str) -> Column:
+def json_string_or_integer_field(value: Column) -> Column:
     """A JSON string as written, or a JSON integer as its decimal text, else NULL."""
-    f = _field(obj, name)
-    t = _json_type(f)
-    return (F.when(t == "STRING", F.try_variant_get(f, "$", "string"))
-            .when(t.rlike(_INTEGER_TYPES), F.try_variant_get(f, "$", "decimal(38,0)").cast("string")))
+    t = F.schema_of_variant(value)
+    return (F.when(t == "STRING", F.try_variant_get(value, "$", "string"))
+            .when(t.rlike(_INTEGER_TYPES),
+                  F.try_variant_get(value, "$", "decimal(38,0)").cast("string")))
 
 
-def json_epoch_millis_field(obj: Column, name: str) -> Column:
+def json_epoch_millis_field(value: Column) -> Column:
     """A JSON integer, or a JSON string of digits, as BIGINT epoch milliseconds, else NULL."""
-    f = _field(obj, name)
-    t = _json_type(f)
-    s = F.try_variant_get(f, "$", "string")
-    return (F.when(t.rlike(_INTEGER_TYPES), F.try_variant_get(f, "$", "bigint"))
+    t = F.schema_of_variant(value)
+    s = F.try_variant_get(value, "$", "string")
+    return (F.when(t.rlike(_INTEGER_TYPES), F.try_variant_get(value, "$", "bigint"))
             .when((t == "STRING") & s.rlike(r"^[0-9]+$"), s.try_cast("bigint")))

@@ -16,17 +16,25 @@ def decode_events(lines: DataFrame, value: str = "value", keep: tuple[str, ...]
     """Typed events from JSON lines, with ``_decoded`` telling whether the line is one JSON
     object. timestamp: a JSON integer or a string of digits (epoch ms); ip, sku, action: JSON
     strings; cid: a JSON string, or a JSON integer as text. Anything else is NULL; other keys
-    are ignored and values keep their case."""
-    obj = parse_json_object(value)
-    out = lines.select(*keep, obj.alias("_obj"))
-    return out.select(
-        *keep, F.col("_obj").isNotNull().alias("_decoded"),
-        json_epoch_millis_field(F.col("_obj"), "timestamp").alias("timestamp_ms"),
-        F.timestamp_millis(json_epoch_millis_field(F.col("_obj"), "timestamp")).alias("event_time"),
-        json_string_field(F.col("_obj"), "ip").alias("ip"),
-        json_string_or_integer_field(F.col("_obj"), "cid").alias("cid"),
-        json_string_field(F.col("_obj"), "sku").alias("sku"),
-        json_string_field(F.col("_obj"), "action").alias("action"))
+    are ignored and values keep their case.
+
+    The line is parsed once, and each field is extracted once into its own column before it is
+    typed, so no parsing or extraction is repeated per row."""
+    names = ("timestamp", "ip", "cid", "sku", "action")
+    parsed = lines.select(*keep, parse_json_object(value).alias("_obj"))
+    fields = parsed.select(*keep, F.col("_obj").isNotNull().alias("_decoded"),
+                           *[F.try_variant_get("_obj", f"$.{n}", "variant").alias(f"_f_{n}")
+                             for n in names])
+    ts = json_epoch_millis_field(F.col("_f_timestamp"))
+    typed = fields.select(
+        *keep, "_decoded", ts.alias("timestamp_ms"),
+        json_string_field(F.col("_f_ip")).alias("ip"),
+        json_string_or_integer_field(F.col("_f_cid")).alias("cid"),
+        json_string_field(F.col("_f_sku")).alias("sku"),
+        json_string_field(F.col("_f_action")).alias("action"))
+    return typed.select(*keep, "_decoded", "timestamp_ms",
+                        F.timestamp_millis("timestamp_ms").alias("event_time"),
+                        "ip", "cid", "sku", "action")
 
 
 def decoded_events(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -55,8 +63,12 @@ def _escape_char(c: Column) -> Column:
 def json_quote(s: Column) -> Column:
     """A JSON string literal with every non-ASCII character as a \\u escape (surrogate pairs
     above U+FFFF), as Python's json module writes it by default."""
+    # Printable ASCII without quote or backslash needs no escaping: the common case skips the
+    # per-character pass.
+    plain = s.rlike(r'^[ !#-\[\]-~]*$')
     chars = F.split(s, "")
-    return F.concat(F.lit('"'), F.array_join(F.transform(chars, _escape_char), ""), F.lit('"'))
+    escaped = F.array_join(F.transform(chars, _escape_char), "")
+    return F.concat(F.lit('"'), F.when(plain, s).otherwise(escaped), F.lit('"'))
 
 
 def encode_events(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 from quarry.operators.events import action_counts, decoded_events
 
 
-def stream_spool_directory(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_spool_directory(spark: SparkSession, path: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the text lines (``value``) of the files arriving in ``path``, oldest file
-    first; partition folders (``name=value``) become columns."""
-    return (spark.readStream.format("text").option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("latestFirst", False).load(path))
+    first; partition folders (``name=value``) become columns. Without a limit, every file that
+    has arrived goes into the next micro-batch."""
+    reader = spark.readStream.format("text").option("latestFirst", False)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(path)
 
 
 def stamp_ingest_time(stream: DataFrame, out: str = "ingest_ts") -> DataFrame:
@@ -27,7 +31,7 @@ def stamp_ingest_time(stream: DataFrame, out: str = "ingest_ts") -> DataFrame:
 
 
 def ingest_spool(spark: SparkSession, spool: str, sink: str, checkpoint: str,
-                 max_files_per_trigger: int = 1) -> None:
+                 max_files_per_trigger: int | None = None) -> None:
     """Appends every line that arrived in ``spool`` since the last run, with its ingest time, to
     JSON-lines files in ``sink``; runs until the spool is drained, then stops."""
     lines = stamp_ingest_time(stream_spool_directory(spark, spool, max_files_per_trigger))
@@ -43,7 +47,7 @@ def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def count_actions(spark: SparkSession, spool: str, table: str, checkpoint: str,
-                  max_files_per_trigger: int = 1) -> None:
+                  max_files_per_trigger: int | None = None) -> None:
     """Keeps the running count of decoded events per action over everything that arrived in
     ``spool``. The counts are state in the checkpoint; after every batch the whole current
     result replaces the Parquet table at ``table``, so a replayed batch rewrites, never adds."""
