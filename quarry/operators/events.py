@@ -12,29 +12,34 @@ from quarry.operators.stats import crosstab
 EVENT_FIELDS = ("timestamp_ms", "ip", "cid", "sku", "action")
 
 
+def _barrier(df: DataFrame, keep: tuple[str, ...], columns: list[str]) -> DataFrame:
+    """The same rows through a one-row ``inline`` per row. The optimizer cannot move a later
+    filter below a generator, so it cannot copy the expressions that made ``columns`` into
+    that filter and evaluate them twice."""
+    return df.select(*keep, F.inline(F.array(F.struct(*columns))))
+
+
 def decode_events(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed events from JSON lines, with ``_decoded`` telling whether the line is one JSON
     object. timestamp: a JSON integer or a string of digits (epoch ms); ip, sku, action: JSON
     strings; cid: a JSON string, or a JSON integer as text. Anything else is NULL; other keys
     are ignored and values keep their case.
 
-    The line is parsed once, and each field is extracted once into its own column before it is
-    typed, so no parsing or extraction is repeated per row."""
-    names = ("timestamp", "ip", "cid", "sku", "action")
-    parsed = lines.select(*keep, parse_json_object(value).alias("_obj"))
-    fields = parsed.select(*keep, F.col("_obj").isNotNull().alias("_decoded"),
-                           *[F.try_variant_get("_obj", f"$.{n}", "variant").alias(f"_f_{n}")
-                             for n in names])
-    ts = json_epoch_millis_field(F.col("_f_timestamp"))
-    typed = fields.select(
-        *keep, "_decoded", ts.alias("timestamp_ms"),
-        json_string_field(F.col("_f_ip")).alias("ip"),
-        json_string_or_integer_field(F.col("_f_cid")).alias("cid"),
-        json_string_field(F.col("_f_sku")).alias("sku"),
-        json_string_field(F.col("_f_action")).alias("action"))
-    return typed.select(*keep, "_decoded", "timestamp_ms",
-                        F.timestamp_millis("timestamp_ms").alias("event_time"),
-                        "ip", "cid", "sku", "action")
+    Each line is parsed once; the fields are typed in one projection (where repeated
+    sub-expressions are shared); both steps sit behind generator barriers, so filters applied
+    to the events later never repeat the parsing."""
+    parsed = _barrier(lines.select(*keep, parse_json_object(value).alias("_obj")), keep, ["_obj"])
+    obj = F.col("_obj")
+    ts = json_epoch_millis_field(obj, "timestamp")
+    typed = parsed.select(
+        *keep, obj.isNotNull().alias("_decoded"), ts.alias("timestamp_ms"),
+        F.timestamp_millis(ts).alias("event_time"),
+        json_string_field(obj, "ip").alias("ip"),
+        json_string_or_integer_field(obj, "cid").alias("cid"),
+        json_string_field(obj, "sku").alias("sku"),
+        json_string_field(obj, "action").alias("action"))
+    return _barrier(typed, keep, ["_decoded", "timestamp_ms", "event_time", "ip", "cid", "sku",
+                                  "action"])
 
 
 def decoded_events(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
