@@ -25,9 +25,9 @@ def decode_events(lines: DataFrame, value: str = "value", keep: tuple[str, ...]
     strings; cid: a JSON string, or a JSON integer as text. Anything else is NULL; other keys
     are ignored and values keep their case.
 
-    Each line is parsed once; the fields are typed in one projection (where repeated
-    sub-expressions are shared); both steps sit behind generator barriers, so filters applied
-    to the events later never repeat the parsing."""
+    Each line is parsed once, behind a generator barrier, so filters applied to the events
+    later never repeat the parsing; the fields are then typed in one projection, where repeated
+    sub-expressions are shared and unused fields are pruned."""
     parsed = _barrier(lines.select(*keep, parse_json_object(value).alias("_obj")), keep, ["_obj"])
     obj = F.col("_obj")
     ts = json_epoch_millis_field(obj, "timestamp")
@@ -38,8 +38,7 @@ def decode_events(lines: DataFrame, value: str = "value", keep: tuple[str, ...]
         json_string_or_integer_field(obj, "cid").alias("cid"),
         json_string_field(obj, "sku").alias("sku"),
         json_string_field(obj, "action").alias("action"))
-    return _barrier(typed, keep, ["_decoded", "timestamp_ms", "event_time", "ip", "cid", "sku",
-                                  "action"])
+    return typed
 
 
 def decoded_events(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
