@@ -88,13 +88,21 @@ def random_rating_split(spark: SparkSession, folder: str, seed: int = 42,
     return ops.split_random(_public(_ratings(spark, folder)), cols, seed, fraction)
 
 
+# Fitted movie models of this process, by (application, folder): the validation report and
+# both recommenders use the same model, so it is trained once per session and input.
+_MODELS: dict[tuple[str, str], object] = {}
+
+
 def _time_split_model(spark: SparkSession, folder: str):
     split = rating_time_split(spark, folder)
     training = split.where(F.col("split") == "training").drop("split")
     validation = split.where(F.col("split") == "validation").drop("split")
-    rank, iters, reg = MOVIE_ALS
-    model = ops.train_als(training, "user_id", "movie_id", "rating", rank, iters, reg, ALS_SEED)
-    return model, split, training, validation
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _MODELS:
+        rank, iters, reg = MOVIE_ALS
+        _MODELS[key] = ops.train_als(training, "user_id", "movie_id", "rating", rank, iters, reg,
+                                     ALS_SEED)
+    return _MODELS[key], split, training, validation
 
 
 def movie_als_validation(spark: SparkSession, folder: str) -> DataFrame:
