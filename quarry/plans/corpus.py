@@ -78,6 +78,13 @@ def tfidf_scores(spark: SparkSession, folder: str, stopwords=DEFAULT_STOPWORDS)
     return sink_key_value(_scores(spark, folder, stopwords), scratch_path(spark, "tfidf_scores"))
 
 
+def tfidf_scores_integer_idf(spark: SparkSession, folder: str,
+                             stopwords=DEFAULT_STOPWORDS) -> DataFrame:
+    """The scores with N / df floored before the logarithm, as an early version of the job
+    computed them (terms in over half the documents then score 0); for comparing reports."""
+    return _scores(spark, folder, stopwords, integer_idf=True)
+
+
 def tfidf_top_terms(spark: SparkSession, folder: str, stopwords=DEFAULT_STOPWORDS,
                     k: int = 10) -> DataFrame:
     return ops.top_terms(_scores(spark, folder, stopwords), k)
@@ -223,6 +230,15 @@ WITH {_HEADED_SQL}, {_TERMS_SQL}, {_SCORES_SQL}
 SELECT word, doc_id, tfidf FROM scores
 """
 
+TFIDF_SCORES_INTEGER_IDF_SQL = f"""
+WITH {_HEADED_SQL}, {_TERMS_SQL},
+  tf AS (SELECT word, doc_id, count(*) AS tf FROM terms GROUP BY word, doc_id),
+  tfdf AS (SELECT word, doc_id, tf, count(*) OVER (PARTITION BY word) AS df FROM tf)
+SELECT word, doc_id,
+       tf * ln(floor((SELECT count(DISTINCT doc_id) FROM docs) / CAST(df AS DOUBLE))) AS tfidf
+FROM tfdf
+"""
+
 TFIDF_TOP_TERMS_SQL = f"""
 WITH {_HEADED_SQL}, {_TERMS_SQL}, {_SCORES_SQL}
 SELECT doc_id, CAST(rank AS INTEGER) AS rank, word, tfidf FROM (

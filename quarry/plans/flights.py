@@ -113,6 +113,16 @@ def airport_delay_stats(spark: SparkSession, folder: str) -> DataFrame:
     return sink_key_value(stats, scratch_path(spark, "airport_delay_stats"), sep="\t")
 
 
+def airport_delay_stats_legacy(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-origin summary as one historical version of the job printed it: deviation
+    sqrt(population variance - 1), with deviation and mean NULL where that is negative.
+    Kept to compare new reports with old ones."""
+    flights = _flights(spark, folder).select(
+        "origin", default_unparseable(F.col("arrive_delay"), 0.0).alias("arrive_delay"))
+    return describe_by_key(flights, "origin", "arrive_delay", legacy_stddev=True,
+                           names=("n", "mean", "stddev", "min_delay", "max_delay"))
+
+
 def airport_flights_per_day(spark: SparkSession, folder: str, year: int = 2014, month: int = 1,
                             days: int = 31) -> DataFrame:
     """Average flights per day for each origin over one month (pushed down as a date range)."""
@@ -211,6 +221,16 @@ SELECT origin, count(*) AS n, avg(coalesce(arrive_delay, 0)) AS mean,
 FROM flights GROUP BY origin
 """
 
+AIRPORT_DELAY_STATS_LEGACY_SQL = """
+SELECT origin, count(*) AS n,
+       CASE WHEN var_pop(coalesce(arrive_delay, 0)) >= 1 THEN avg(coalesce(arrive_delay, 0)) END AS mean,
+       CASE WHEN var_pop(coalesce(arrive_delay, 0)) >= 1
+            THEN sqrt(var_pop(coalesce(arrive_delay, 0)) - 1) END AS stddev,
+       CAST(min(coalesce(arrive_delay, 0)) AS DOUBLE) AS min_delay,
+       CAST(max(coalesce(arrive_delay, 0)) AS DOUBLE) AS max_delay
+FROM flights GROUP BY origin
+"""
+
 AIRPORT_FLIGHTS_PER_DAY_SQL = """
 SELECT origin, count(*) / 31.0 AS flights_per_day FROM flights
 WHERE flight_date >= DATE '2014-01-01' AND flight_date < DATE '2014-02-01'

@@ -19,6 +19,7 @@ QUERIES = [
     ("document_frequency", plan.DOCUMENT_FREQUENCY_SQL),
     ("tfidf_scores", plan.TFIDF_SCORES_SQL),
     ("tfidf_top_terms", plan.TFIDF_TOP_TERMS_SQL),
+    ("tfidf_scores_integer_idf", plan.TFIDF_SCORES_INTEGER_IDF_SQL),
     ("whole_file_documents", plan.WHOLE_FILE_DOCUMENTS_SQL),
     ("glob_file_scan", plan.GLOB_FILE_SCAN_SQL),
     ("normalize_tagged_tokens", plan.NORMALIZE_TAGGED_TOKENS_SQL),

@@ -24,6 +24,7 @@ QUERIES = [
     ("airport_flights_per_day", plan.AIRPORT_FLIGHTS_PER_DAY_SQL),
     ("flights_with_prime_delay", plan.FLIGHTS_WITH_PRIME_DELAY_SQL),
     ("flight_tables_load", plan.FLIGHT_TABLES_LOAD_SQL),
+    ("airport_delay_stats_legacy", plan.AIRPORT_DELAY_STATS_LEGACY_SQL),
 ]
 
 
