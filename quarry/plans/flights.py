@@ -201,11 +201,11 @@ ORDER BY arrive_delay_rate DESC, cancellation_rate DESC, depart_delay_rate DESC
 """
 
 FLIGHT_TABLES_LOAD_SQL = """
-SELECT table_name, column_name, CAST(ordinal_position AS INTEGER) AS ordinal,
+SELECT DISTINCT table_name, column_name, CAST(ordinal_position AS INTEGER) AS ordinal,
        CASE lower(data_type) WHEN 'integer' THEN 'int' WHEN 'varchar' THEN 'string'
             ELSE lower(data_type) END AS data_type
 FROM information_schema.columns
-WHERE table_name IN ('flights', 'airlines') AND table_schema = 'main'
+WHERE table_name IN ('flights', 'airlines')
 """
 
 AIRPORT_MEAN_ARRIVAL_DELAY_SQL = """
