@@ -142,3 +142,56 @@ def map_reduce(df: DataFrame, mapper: Callable[[dict], Iterable[tuple]],
 
     return (mapped.repartition("key").sortWithinPartitions("key")
             .mapInPandas(reduce_sorted, schema))
+
+
+def combine_by_key(df: DataFrame, key: str, value: str, create: Callable[[object], object],
+                   merge_value: Callable[[object, object], object],
+                   merge_states: Callable[[object, object], object],
+                   finish: Callable[[object], object], result_type: str) -> DataFrame:
+    """A user aggregate with a mergeable state, like ``combineByKey``: each task folds its rows
+    into one state per key (``create`` for the first value, ``merge_value`` for the next), the
+    states are shuffled by key, merged with ``merge_states`` and turned into the result by
+    ``finish``. A key reaches the merge step as at most one state per task. Returns
+    (key, result)."""
+    import pickle
+
+    import pandas as pd
+
+    ship_by_value(create, merge_value, merge_states, finish)
+    key_type = df.schema[key].dataType.simpleString()
+
+    def fold(batches):
+        states: dict = {}
+        for pdf in batches:
+            for k, v in zip(pdf[key].tolist(), pdf[value].tolist()):
+                states[k] = merge_value(states[k], v) if k in states else create(v)
+        if states:
+            yield pd.DataFrame({"key": list(states), "state": [pickle.dumps(s) for s in states.values()]})
+
+    partial = df.select(key, value).mapInPandas(fold, f"key {key_type}, state binary")
+
+    def merge_runs(batches):
+        from itertools import groupby
+        open_key, open_state, started = None, None, False
+        for pdf in batches:
+            out = []
+            for k, run in groupby(zip(pdf["key"].tolist(), pdf["state"].tolist()),
+                                  key=lambda kv: kv[0]):
+                state = None
+                for _, blob in run:
+                    s = pickle.loads(blob)
+                    state = s if state is None else merge_states(state, s)
+                if started and k == open_key:
+                    open_state = merge_states(open_state, state)
+                    continue
+                if started:
+                    out.append((open_key, finish(open_state)))
+                open_key, open_state, started = k, state, True
+            if out:
+                yield pd.DataFrame(out, columns=["key", "result"])
+        if started:
+            yield pd.DataFrame([(open_key, finish(open_state))], columns=["key", "result"])
+
+    return (partial.repartition("key").sortWithinPartitions("key")
+            .mapInPandas(merge_runs, f"key {key_type}, result {result_type}")
+            .withColumnRenamed("key", key))

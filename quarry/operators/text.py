@@ -6,13 +6,14 @@ with map-side partial counts, so frequent words are combined before they are shu
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import (DEFAULT_STOPWORDS, header_id, is_all_digits, is_ascii_alpha,
                                    is_punctuation_piece, simple_lower, split_nonword,
                                    split_single_space, split_whitespace, stopword_array)
 from quarry.operators.ordered import DEFAULT_CHUNK, carry_forward, prefix_sum
+from quarry.operators.stats import rank_top_n
 
 
 def _count_tokens(tokens: DataFrame, out: str = "word") -> DataFrame:
@@ -127,9 +128,8 @@ def tfidf(tf_df: DataFrame, n_docs: Column | int, integer_idf: bool = False) ->
 
 def top_terms(scores: DataFrame, k: int = 10) -> DataFrame:
     """The k best-scoring terms of each document, ranked from 1 (ties by word)."""
-    w = Window.partitionBy("doc_id").orderBy(F.desc("tfidf"), F.asc("word"))
-    return (scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("doc_id", F.col("rank").cast("int"), "word", "tfidf"))
+    top = rank_top_n(scores, ["doc_id"], [F.desc("tfidf"), F.asc("word")], k)
+    return top.select("doc_id", "rank", "word", "tfidf")
 
 
 # ---- tagged corpora and trigrams ---------------------------------------------------------------

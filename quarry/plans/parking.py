@@ -4,7 +4,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.operators import places as ops
 from quarry.operators.stats import crosstab, describe_columns
@@ -77,8 +76,12 @@ def _capacity(c: str, dialect: str = "duckdb") -> str:
             f"THEN TRY_CAST(regexp_extract({t}, '^[+-]?[0-9]+', 0) AS INTEGER) END")
 
 
-_MEAN_HALF_UP_SPARK = ("CASE WHEN count(regcap) = 0 THEN NULL ELSE CAST(floor((2 * sum(regcap) + "
-                       "count(regcap)) / (2 * count(regcap))) AS DOUBLE) END")
+# The mean of the integer capacities rounded half away from zero, in integer arithmetic.
+_MEAN_HALF_UP_SPARK = ("CASE WHEN count(regcap) = 0 THEN NULL "
+                       "WHEN sum(regcap) < 0 THEN -CAST((2 * -sum(regcap) + count(regcap)) "
+                       "div (2 * count(regcap)) AS DOUBLE) "
+                       "ELSE CAST((2 * sum(regcap) + count(regcap)) div (2 * count(regcap)) "
+                       "AS DOUBLE) END")
 
 PARKING_CAPACITY_BY_TYPE_SQL = f"""
 SELECT primetype, secondtype, count(*) AS count,

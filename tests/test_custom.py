@@ -30,3 +30,16 @@ def test_scalar_flat_map_and_groups(spark):
     assert sorted(map(tuple, flat.collect())) == [(1, "x"), (1, "y"), (2, "z")]
     grouped = custom.reduce_groups(flat, ["id"], lambda k, vs: [(k, len(vs))], "id long, n long")
     assert sorted(map(tuple, grouped.collect())) == [(1, 2), (2, 1)]
+
+
+def test_combine_by_key_mean_matches_builtin(spark, odd):
+    ratings = spark.read.parquet(f"{odd}/ratings.parquet").repartition(5)
+    got = custom.combine_by_key(
+        ratings, "movie_id", "rating",
+        create=lambda v: (v, 1), merge_value=lambda s, v: (s[0] + v, s[1] + 1),
+        merge_states=lambda a, b: (a[0] + b[0], a[1] + b[1]), finish=lambda s: s[0] / s[1],
+        result_type="double")
+    want = {r.movie_id: r.m for r in ratings.groupBy("movie_id").agg(F.avg("rating").alias("m")).collect()}
+    rows = got.collect()
+    assert len(rows) == len(want)
+    assert all(abs(r.result - want[r.movie_id]) < 1e-9 for r in rows)
