@@ -107,3 +107,16 @@ def test_location_clusters_laws(spark, medium):
         "latitude is not null").count()
     assert sorted(r.cluster for r in rows) == list(range(5))
     assert sum(r.n for r in rows) == points
+
+
+def test_location_clusters_assign_nearest_and_beat_one_mean(spark, medium):
+    import numpy as np
+    centers = plan.parking_location_clusters(spark, medium).collect()
+    pts = np.array([(r.latitude, r.longitude) for r in ops.site_points(
+        spark.read.parquet(f"{medium}/parking.parquet")).where("latitude is not null").collect()])
+    c = np.array([(r.center_lat, r.center_lon) for r in sorted(centers, key=lambda r: r.cluster)])
+    d = ((pts[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+    nearest = d.argmin(axis=1)
+    sizes = np.bincount(nearest, minlength=len(c))
+    assert list(sizes) == [r.n for r in sorted(centers, key=lambda r: r.cluster)]
+    assert d.min(axis=1).sum() <= ((pts - pts.mean(axis=0)) ** 2).sum()
