@@ -78,6 +78,3 @@ def first_containing_box(points: DataFrame, boxes: DataFrame, x: str, y: str,
         .select(key, *others, F.col("_best.id").alias("_box_id"),
                 F.col("_best.payload").alias("_payload")))
 
-
-def as_column(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
