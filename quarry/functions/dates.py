@@ -21,5 +21,6 @@ def parse_strict_datetime(text: Column | str) -> Column:
 
 
 def epoch_millis_to_timestamp(millis: Column | str) -> Column:
+    """Epoch milliseconds as a timestamp (an instant)."""
     c = F.col(millis) if isinstance(millis, str) else millis
     return F.timestamp_millis(c)

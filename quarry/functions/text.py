@@ -47,10 +47,12 @@ def split_nonword(text: Column | str) -> Column:
 
 
 def is_all_digits(token: Column) -> Column:
+    """True for a token made only of ASCII digits."""
     return token.rlike(r"^[0-9]+$")
 
 
 def is_ascii_alpha(token: Column) -> Column:
+    """True for a token made only of ASCII letters."""
     return token.rlike(r"^[A-Za-z]+$")
 
 
@@ -76,5 +78,6 @@ def header_id(line: Column | str) -> Column:
 
 
 def stopword_array(stopwords) -> Column:
+    """The stopwords as a literal array column, for membership tests in array lambdas."""
     return F.array(*[F.lit(w) for w in sorted(set(stopwords))]) if stopwords else F.array().cast(
         "array<string>")

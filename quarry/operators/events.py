@@ -95,6 +95,7 @@ def sku_action_crosstab(events: DataFrame) -> DataFrame:
 
 
 def identified(events: DataFrame) -> Column:
+    """True for events with a visitor id other than 'anonymous'."""
     return F.col("cid").isNotNull() & (F.col("cid") != "anonymous")
 
 

@@ -24,6 +24,7 @@ def _lines(spark: SparkSession, folder: str, prefix: str | None = None) -> DataF
 
 
 def word_count_whitespace(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of the prose files, split on whitespace runs."""
     return ops.word_count_whitespace(_lines(spark, folder, "prose/"))
 
 
@@ -34,10 +35,12 @@ def word_count_space(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count_nonword(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of the prose files, split on non-word runs, without all-digit tokens."""
     return ops.word_count_nonword(_lines(spark, folder, "prose/"))
 
 
 def split_headed_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of the headed files, one row per header."""
     return ops.split_headed_corpus(_lines(spark, folder, "headed/"))
 
 
@@ -52,14 +55,17 @@ def _terms(docs: DataFrame, stopwords) -> DataFrame:
 
 
 def tokenize_terms(spark: SparkSession, folder: str, stopwords=DEFAULT_STOPWORDS) -> DataFrame:
+    """Term occurrences (doc_id, word) of the headed corpus."""
     return _terms(_documents(spark, folder), stopwords)
 
 
 def term_frequency(spark: SparkSession, folder: str, stopwords=DEFAULT_STOPWORDS) -> DataFrame:
+    """Raw term counts per document of the headed corpus."""
     return ops.term_frequency(_terms(_documents(spark, folder), stopwords))
 
 
 def document_frequency(spark: SparkSession, folder: str, stopwords=DEFAULT_STOPWORDS) -> DataFrame:
+    """Term counts per document with the number of documents holding each term."""
     return ops.document_frequency(ops.term_frequency(_terms(_documents(spark, folder), stopwords)))
 
 
@@ -87,10 +93,12 @@ def tfidf_scores_integer_idf(spark: SparkSession, folder: str,
 
 def tfidf_top_terms(spark: SparkSession, folder: str, stopwords=DEFAULT_STOPWORDS,
                     k: int = 10) -> DataFrame:
+    """The k best-scoring terms of every document of the headed corpus."""
     return ops.top_terms(_scores(spark, folder, stopwords), k)
 
 
 def whole_file_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every corpus file as one row of text, lines in order."""
     return ops.whole_files(_lines(spark, folder))
 
 
@@ -112,20 +120,24 @@ def glob_file_scan(spark: SparkSession, folder: str, pattern: str = "tagged/*.po
 
 def normalize_tagged_tokens(spark: SparkSession, folder: str,
                             stopwords=DEFAULT_STOPWORDS) -> DataFrame:
+    """Kept tokens of the tagged files with their line and position."""
     return ops.normalize_tagged_tokens(_lines(spark, folder, "tagged/"), stopwords)
 
 
 def trigram_counts_by_line(spark: SparkSession, folder: str,
                            stopwords=DEFAULT_STOPWORDS) -> DataFrame:
+    """Trigram counts of the tagged files, within lines."""
     return ops.trigram_counts_by_line(_lines(spark, folder, "tagged/"), stopwords)
 
 
 def trigram_counts_by_document(spark: SparkSession, folder: str,
                                stopwords=DEFAULT_STOPWORDS) -> DataFrame:
+    """Trigram counts of the tagged files, across line ends within a file."""
     return ops.trigram_counts_by_document(_lines(spark, folder, "tagged/"), stopwords)
 
 
 def corpus_counters(spark: SparkSession, folder: str, stopwords=DEFAULT_STOPWORDS) -> DataFrame:
+    """Words before filtering and trigrams after filtering, over the tagged files."""
     return ops.corpus_counters(_lines(spark, folder, "tagged/"), stopwords)
 
 
@@ -142,6 +154,7 @@ def trigram_report(spark: SparkSession, folder: str, stopwords=DEFAULT_STOPWORDS
 
 def rarest_trigrams(spark: SparkSession, folder: str, stopwords=DEFAULT_STOPWORDS,
                     k: int = 100) -> DataFrame:
+    """The k rarest trigrams, from counts stored as delimited text."""
     return trigram_report(spark, folder, stopwords, k)[0]
 
 

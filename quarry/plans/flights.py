@@ -81,18 +81,22 @@ def airline_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def airline_flight_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights per airline, busiest first."""
     return ops.airline_flight_counts(_flights(spark, folder))
 
 
 def airline_delay_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights, delays and cancellations per airline."""
     return ops.airline_delay_counts(_flights(spark, folder))
 
 
 def airline_delay_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay and cancellation counts and rates per airline, worst cancellation record first."""
     return ops.airline_delay_rates(_flights(spark, folder))
 
 
 def airline_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay rates plus unrounded mean delays per airline."""
     return ops.airline_delay_profile(_flights(spark, folder))
 
 

@@ -31,14 +31,17 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_impressions(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical JSON lines for the complete decoded events."""
     return ops.encode_events(_events(spark, folder), keep=_KEYS)
 
 
 def impression_sku_action_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+    """Zero-filled event counts by product and action."""
     return ops.sku_action_crosstab(_events(spark, folder))
 
 
 def impression_visitors_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and approximate distinct identified visitors per product."""
     return ops.visitors_per_sku(_events(spark, folder))
 
 

@@ -32,15 +32,18 @@ def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def format_access_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed log records written back as log lines."""
     return access_log.format_access_log(
         access_log.parse_access_log(_lines(spark, folder), keep_value=False))
 
 
 def access_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and bytes per response status."""
     return ops.status_counts(access_log.parse_access_log(_lines(spark, folder), keep_value=False))
 
 
 def top_requested_paths(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The k most requested paths."""
     return ops.top_paths(access_log.parse_access_log(_lines(spark, folder), keep_value=False), k)
 
 

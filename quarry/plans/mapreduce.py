@@ -26,5 +26,6 @@ def sum_values(key, values):
 
 
 def custom_map_reduce(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of every corpus line by the user-written mapper, combiner and reducer."""
     lines = read_table(spark, folder, "corpus_lines").select("value")
     return map_reduce(lines, word_mapper, sum_values, combiner=sum_values)

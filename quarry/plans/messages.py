@@ -14,6 +14,7 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hashed_term_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashed token counts (indices and counts) of every message."""
     return ops.hashed_features(_messages(spark, folder), "msg_id", "body")
 
 

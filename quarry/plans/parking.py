@@ -19,6 +19,7 @@ def _areas(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parking_capacity_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Sites and mean regular capacity per primary and secondary type, most common first."""
     return ops.capacity_by_type(_sites(spark, folder))
 
 
@@ -34,28 +35,34 @@ def parking_capacity_by_type_sql(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parking_capacity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, deviation, minimum and maximum of the three capacities as numbers."""
     converted = ops.convert_capacities(_sites(spark, folder))
     return describe_columns(converted, list(ops.CAPACITIES))
 
 
 def parking_owner_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+    """Zero-filled site counts by owner and primary type."""
     return crosstab(_sites(spark, folder), "owner", "primetype")
 
 
 def parking_convert_capacities(spark: SparkSession, folder: str) -> DataFrame:
+    """The sites with their capacities converted to integers, moved to the end."""
     return ops.convert_capacities(_sites(spark, folder))
 
 
 def assign_neighborhood(spark: SparkSession, folder: str) -> DataFrame:
+    """Each site's point and the name of the neighbourhood box holding it."""
     return ops.assign_neighborhood(_sites(spark, folder), _areas(spark, folder))
 
 
 def owner_facilities(spark: SparkSession, folder: str, owner: str = "MUNIPARK") -> DataFrame:
+    """One owner's sites with neighbourhood, types and capacities, largest first."""
     return ops.owner_facilities(_sites(spark, folder), _areas(spark, folder), owner)
 
 
 def top_neighborhoods_by_capacity(spark: SparkSession, folder: str, owner: str = "MUNIPARK",
                                   k: int = 20) -> DataFrame:
+    """The k neighbourhoods with the highest mean regular capacity among one owner's sites."""
     return ops.top_neighborhoods(owner_facilities(spark, folder, owner), k)
 
 

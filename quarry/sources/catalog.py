@@ -13,6 +13,7 @@ from quarry.session import shared_path
 
 
 def create_database(spark: SparkSession, name: str) -> None:
+    """Create a database in the session catalog if it does not exist."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
 
 

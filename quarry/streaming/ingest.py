@@ -63,4 +63,5 @@ def count_actions(spark: SparkSession, spool: str, table: str, checkpoint: str,
 
 
 def read_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The running counts last published by ``count_actions``."""
     return spark.read.schema("action string, n bigint").parquet(table)
