@@ -26,8 +26,9 @@ def join_lookup(df: DataFrame, dim: DataFrame, on, how: str = "left",
     return df.join(bounded_broadcast(dim, max_rows), on, how)
 
 
-# Largest box table that is inlined into the query as a literal array.
-INLINE_BOXES = 1000
+# Largest box table that is inlined into the query as a literal array; every point is tested
+# against each inlined box, so larger tables go through the grid join instead.
+INLINE_BOXES = 64
 
 
 def first_containing_box(points: DataFrame, boxes: DataFrame, x: str, y: str,
@@ -39,8 +40,9 @@ def first_containing_box(points: DataFrame, boxes: DataFrame, x: str, y: str,
 
     Boxes are half-open: min <= coordinate < max. A box table proven small is inlined as a
     literal array and searched per point in one projection, with no join and no shuffle.
-    Otherwise both sides are keyed by the grid cells of size ``cell`` that they touch, which
-    turns the range test into an equi-join; points (unique in ``key``) are then regrouped.
+    Otherwise both sides are keyed by the grid cells of size ``cell`` (by default the mean box
+    extent) that they touch, which turns the range test into an equi-join; points (unique in
+    ``key``) are then regrouped.
     """
     b = boxes.select(F.col(box_id).alias("id"), F.col(payload).alias("payload"),
                      F.col(x_min).cast("double").alias("x0"), F.col(x_max).cast("double").alias("x1"),
@@ -60,7 +62,12 @@ def first_containing_box(points: DataFrame, boxes: DataFrame, x: str, y: str,
         return (points.withColumn("_best", best)
                 .withColumn("_box_id", F.col("_best.id"))
                 .withColumn("_payload", F.col("_best.payload")).drop("_best"))
-    size = cell or 0.01
+    if cell is None:
+        # Grid cells about as large as an average box keep the cells per box and the boxes per
+        # cell small.
+        extent = b.agg(F.avg(F.greatest(F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0")))).first()[0]
+        cell = extent if extent and extent > 0 else 1.0
+    size = cell
     cells = (b.withColumn("_cx", F.explode(F.sequence(F.floor(F.col("x0") / size).cast("bigint"),
                                                       F.floor(F.col("x1") / size).cast("bigint"))))
              .withColumn("_cy", F.explode(F.sequence(F.floor(F.col("y0") / size).cast("bigint"),

@@ -120,3 +120,21 @@ def test_location_clusters_assign_nearest_and_beat_one_mean(spark, medium):
     sizes = np.bincount(nearest, minlength=len(c))
     assert list(sizes) == [r.n for r in sorted(centers, key=lambda r: r.cluster)]
     assert d.min(axis=1).sum() <= ((pts - pts.mean(axis=0)) ** 2).sum()
+
+
+def test_many_boxes_take_the_grid_path(spark):
+    import random
+    rnd = random.Random(3)
+    boxes = []
+    for i in range(200):
+        x, y = rnd.uniform(0, 10), rnd.uniform(0, 10)
+        boxes.append((i, f"Area {i}, City", x, x + rnd.uniform(0.1, 1.0), y, y + rnd.uniform(0.1, 1.0)))
+    areas = spark.createDataFrame(boxes, "area_id int, address string, lat_min double, lat_max double, "
+                                         "lon_min double, lon_max double")
+    pts = [(i, rnd.uniform(0, 11), rnd.uniform(0, 11)) for i in range(500)]
+    points = spark.createDataFrame(pts, "facility_id long, latitude double, longitude double")
+    from quarry.operators.joins import first_containing_box
+    got = {r.facility_id: r._box_id for r in first_containing_box(points, areas, "latitude", "longitude").collect()}
+    for fid, x, y in pts:
+        inside = [b[0] for b in boxes if b[2] <= x < b[3] and b[4] <= y < b[5]]
+        assert got[fid] == (min(inside) if inside else None)
