@@ -30,15 +30,25 @@ def stamp_ingest_time(stream: DataFrame, out: str = "ingest_ts") -> DataFrame:
     return stream.withColumn(out, F.current_timestamp())
 
 
+def _run(writer, every: str | None):
+    """Drain what has arrived and stop (``every`` None), or keep running with a micro-batch
+    every ``every`` (such as '1 minute') and return the running query."""
+    if every is None:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return None
+    return writer.trigger(processingTime=every).start()
+
+
 def ingest_spool(spark: SparkSession, spool: str, sink: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None) -> None:
-    """Appends every line that arrived in ``spool`` since the last run, with its ingest time, to
-    JSON-lines files in ``sink``; runs until the spool is drained, then stops."""
+                 max_files_per_trigger: int | None = None, every: str | None = None):
+    """Appends every line that arrives in ``spool``, with its ingest time, to JSON-lines files
+    in ``sink``. By default it takes what has arrived since the last run and stops; with
+    ``every`` it keeps running and returns the streaming query."""
     lines = stamp_ingest_time(stream_spool_directory(spark, spool, max_files_per_trigger))
-    query = (lines.select("value", "ingest_ts").writeStream.format("json")
-             .option("path", sink).option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = (lines.select("value", "ingest_ts").writeStream.format("json")
+              .option("path", sink).option("checkpointLocation", checkpoint)
+              .outputMode("append"))
+    return _run(writer, every)
 
 
 def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
@@ -47,7 +57,7 @@ def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def count_actions(spark: SparkSession, spool: str, table: str, checkpoint: str,
-                  max_files_per_trigger: int | None = None) -> None:
+                  max_files_per_trigger: int | None = None, every: str | None = None):
     """Keeps the running count of decoded events per action over everything that arrived in
     ``spool``. The counts are state in the checkpoint; after every batch the whole current
     result replaces the Parquet table at ``table``, so a replayed batch rewrites, never adds."""
@@ -57,9 +67,9 @@ def count_actions(spark: SparkSession, spool: str, table: str, checkpoint: str,
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table)
 
-    query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
+              .option("checkpointLocation", checkpoint))
+    return _run(writer, every)
 
 
 def read_counts(spark: SparkSession, table: str) -> DataFrame:

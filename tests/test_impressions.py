@@ -117,3 +117,17 @@ def test_running_counts_survive_restart(spark, tmp_path):
     streaming.count_actions(spark, spool, table, ckpt)
     got = {r.action: r.n for r in streaming.read_counts(spark, table).collect()}
     assert got == {"view": 2, "VIEW": 1}
+
+
+def test_continuous_ingest_picks_up_new_files(spark, tmp_path):
+    spool, sink, ckpt = (str(tmp_path / n) for n in ("spool", "sink", "ckpt"))
+    os.makedirs(spool)
+    _spool(spool, "a.log", ["one"])
+    query = streaming.ingest_spool(spark, spool, sink, ckpt, every="1 second")
+    try:
+        query.processAllAvailable()
+        _spool(spool, "b.log", ["two"])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r.value for r in streaming.read_ingested(spark, sink).collect()) == ["one", "two"]
