@@ -128,3 +128,36 @@ def test_training_error_below_variance(spark, small):
     public = spark.read.parquet(f"{small}/ratings.parquet").where("user_id <> 0")
     var = public.agg(F.var_pop("rating")).first()[0]
     assert r.n == public.count() and r.mse < var
+
+
+def test_ids_beyond_32_bits_are_indexed(spark, small):
+    shift = 10 ** 12
+    ratings = spark.read.parquet(f"{small}/ratings.parquet").where("user_id <> 0")
+    big = ratings.select((F.col("user_id") + shift).alias("user_id"),
+                         (F.col("movie_id") + shift).alias("movie_id"), "rating", "rated_at")
+    split = ops.split_by_last_digit(big)
+    train = split.where("split = 'training'").drop("split")
+    valid = split.where("split = 'validation'").drop("split")
+    model = ops.train_als(train, "user_id", "movie_id", "rating", 8, 8, 0.1, seed=3)
+    assert isinstance(model, ops.IndexedALSModel)
+    r = ops.held_out_error(model, train, valid).first()
+    assert r.n_scored > 0 and math.isfinite(r.rmse)
+    small_model = ops.train_als(ratings.where(F.pmod("rated_at", 10) < 6), "user_id", "movie_id",
+                                "rating", 8, 8, 0.1, seed=3)
+    small_valid = ratings.where(F.pmod("rated_at", 10) >= 6)
+    r_small = ops.held_out_error(small_model, train, small_valid).first()
+    assert r.n_scored == r_small.n_scored and abs(r.rmse - r_small.rmse) < 0.1 * r_small.rmse
+    items = train.select("movie_id").distinct()
+    recs = ops.recommend_unrated_for_all(model, split, items, "user_id", "movie_id", 5).collect()
+    rated = {(row.user_id, row.movie_id) for row in split.collect()}
+    assert recs and all(row.user_id > shift and row.movie_id > shift for row in recs)
+    assert not rated & {(row.user_id, row.movie_id) for row in recs}
+    one = ops.recommend_for_user(model, recs[0].user_id, items, "user_id", "movie_id", 3).collect()
+    assert len(one) == 3 and all(row.movie_id > shift for row in one)
+
+
+def test_dense_index_is_a_bijection(spark):
+    df = spark.createDataFrame([(v,) for v in [5, 10 ** 15, -3, 5, 7, 10 ** 15 + 1]], "id long").repartition(3)
+    idx = ops.dense_index(df, "id").collect()
+    assert sorted(r.id for r in idx) == sorted({5, 10 ** 15, -3, 7, 10 ** 15 + 1})
+    assert sorted(r._idx for r in idx) == list(range(5))
