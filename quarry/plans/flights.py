@@ -63,7 +63,8 @@ def _load_flight_tables(spark: SparkSession, folder: str, force: bool = True) ->
         source = read_table(spark, folder, table).select(
             *[F.col(f.name).cast(f.dataType) for f in schema.fields])
         catalog.load_overwrite(source, name)
-        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('quarry.source' = '{folder}')")
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('quarry.source' = "
+                  f"{catalog.sql_string(folder)})")
     return names[0], names[1]
 
 

@@ -12,6 +12,11 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from quarry.session import shared_path
 
 
+def sql_string(text: str) -> str:
+    """A SQL string literal holding ``text``, with quotes and backslashes escaped."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def create_database(spark: SparkSession, name: str) -> None:
     """Create a database in the session catalog if it does not exist."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
@@ -24,7 +29,7 @@ def create_table(spark: SparkSession, database: str, table: str, schema: StructT
     location = location or shared_path(spark, f"warehouse/{database}.db/{table}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({columns}) "
-              f"USING parquet LOCATION '{location}'")
+              f"USING parquet LOCATION {sql_string(location)}")
     return f"`{database}`.`{table}`"
 
 

@@ -74,3 +74,11 @@ def test_sinks_round_trip_and_sort(spark, tmp_path):
     assert [r.n for r in one.collect()] == [6, 5, 4, 3, 2, 1]
     parts = [p for p in os.listdir(tmp_path / "one") if p.startswith("part-")]
     assert len(parts) == 1
+
+
+def test_scratch_folders_live_under_the_shared_checkpoint_folder(spark):
+    from quarry.session import ensure_checkpoint_dir, scratch_path, shared_path
+    root = ensure_checkpoint_dir(spark).replace("file:", "")
+    a, b = scratch_path(spark, "job"), scratch_path(spark, "job")
+    assert a != b and a.startswith(root) and b.startswith(root)
+    assert shared_path(spark, "tables") == shared_path(spark, "tables")
