@@ -211,7 +211,8 @@ def _document_ngrams(lines: DataFrame, stopwords, size: int, file: str, line_no:
                                              F.col("tok").alias(names[0]))
     # Starts whose n-gram stays inside the line are counted by the in-line n-grams already.
     crossing = starts.where(F.col("seq") + F.lit(edge) >= F.col("line_end"))
-    follow = boundary.select("file_name", "seq", "tok").distinct()
+    # Sequence numbers are unique within a file, so each follower row is already unique.
+    follow = boundary.select("file_name", "seq", "tok")
     result = crossing
     for j in range(1, size):
         nxt = follow.select("file_name", (F.col("seq") - F.lit(j)).alias("seq"),
