@@ -21,7 +21,7 @@ def decode_impressions(spark: SparkSession, folder: str, quarantine: str | None
     their file_name and line_no to a quarantine folder."""
     decoded = ops.decode_events(_lines(spark, folder), "value", keep=(*_KEYS, "value"))
     bad = decoded.where(~F.col("_decoded")).select(*_KEYS, "value")
-    bad.write.mode("overwrite").parquet(quarantine or scratch_path(spark, "impressions-quarantine"))
+    bad.write.mode("errorifexists").parquet(quarantine or scratch_path(spark, "impressions-quarantine"))
     return decoded.where("_decoded").select(*_KEYS, "timestamp_ms", "event_time", "ip", "cid",
                                             "sku", "action")
 

@@ -1,7 +1,8 @@
 """Writers whose output a later job can read back.
 
 Each writer returns the written data read back from storage, so that a job's result is what
-was stored and the computation before the write runs once.
+was stored and the computation before the write runs once. Writers never replace existing
+files: the target folder must not exist yet.
 
 Delimited text keeps tabs, newlines and carriage returns inside quoted values and tells the
 empty string from NULL; NULL is written as ``\\N``, so a text value of exactly ``\\N`` reads
@@ -23,7 +24,7 @@ def _ddl(df: DataFrame) -> str:
 
 
 def _write(df: DataFrame, path: str, sep: str) -> None:
-    (df.write.mode("overwrite").options(**_TEXT_OPTIONS).option("sep", sep)
+    (df.write.mode("errorifexists").options(**_TEXT_OPTIONS).option("sep", sep)
      .option("emptyValue", '""').csv(path))
 
 
@@ -58,4 +59,4 @@ def sink_single_file(df: DataFrame, path: str, order: list[Column | str] | None
 
 def sink_text_lines(df: DataFrame, path: str) -> None:
     """A single string column as plain text lines."""
-    df.write.mode("overwrite").text(path)
+    df.write.mode("errorifexists").text(path)

@@ -8,6 +8,8 @@ point neither loses nor repeats a line.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,13 +61,16 @@ def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
 def count_actions(spark: SparkSession, spool: str, table: str, checkpoint: str,
                   max_files_per_trigger: int | None = None, every: str | None = None):
     """Keeps the running count of decoded events per action over everything that arrived in
-    ``spool``. The counts are state in the checkpoint; after every batch the whole current
-    result replaces the Parquet table at ``table``, so a replayed batch rewrites, never adds."""
+    ``spool``. The counts are state in the checkpoint. After every batch the whole current
+    result is written to a new folder under ``table`` named for the batch (and a fresh attempt
+    id), so nothing is ever overwritten; ``read_counts`` reads the newest complete batch, and a
+    replayed batch only adds a newer copy of the same counts."""
     events = decoded_events(stream_spool_directory(spark, spool, max_files_per_trigger))
     counts = action_counts(events)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        attempt = uuid.uuid4().hex[:12]
+        batch.write.mode("errorifexists").parquet(f"{table}/batch={batch_id:012d}-{attempt}")
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -73,5 +78,16 @@ def count_actions(spark: SparkSession, spool: str, table: str, checkpoint: str,
 
 
 def read_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The running counts last published by ``count_actions``."""
-    return spark.read.schema("action string, n bigint").parquet(table)
+    """The running counts last published by ``count_actions``: the rows of the newest batch
+    folder. Batch folders appear as a ``batch`` column; a write that never committed leaves no
+    visible files, so it is never picked."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        published = spark.read.schema("action string, n bigint, batch string").parquet(table)
+        latest = published.agg(F.max("batch")).first()[0]
+    except AnalysisException:
+        latest = None
+    if latest is None:
+        return spark.createDataFrame([], "action string, n bigint")
+    return published.where(F.col("batch") == latest).select("action", "n")

@@ -41,6 +41,7 @@ def _lines(spark, values):
 
 
 def test_decode_rules(spark):
+    # Made-up event lines for the test, including deliberately cut and malformed JSON.
     lines = _lines(spark, [
         '{"timestamp": 5, "ip": "a", "cid": "x", "sku": "K1-1", "action": "VIEW"}',
         '{"action": "view", "cid": 12, "timestamp": "7", "extra": 1}',
@@ -97,6 +98,7 @@ def test_ingest_resumes_without_loss_or_repeats(spark, tmp_path):
     spool, sink, ckpt = (str(tmp_path / n) for n in ("spool", "sink", "ckpt"))
     os.makedirs(spool)
     start = time.time()
+    # Made-up spool lines for the test.
     _spool(spool, "a.log", ["one", "", "two"])
     streaming.ingest_spool(spark, spool, sink, ckpt)
     streaming.ingest_spool(spark, spool, sink, ckpt)
@@ -110,6 +112,7 @@ def test_ingest_resumes_without_loss_or_repeats(spark, tmp_path):
 def test_running_counts_survive_restart(spark, tmp_path):
     spool, table, ckpt = (str(tmp_path / n) for n in ("spool", "table", "ckpt"))
     os.makedirs(spool)
+    # Made-up events for the test, with one line that is not JSON.
     _spool(spool, "a.log", ['{"action": "view"}', '{"action": "VIEW"}', "junk"])
     streaming.count_actions(spark, spool, table, ckpt)
     _spool(spool, "b.log", ['{"action": "view"}', '{"sku": "x"}'])

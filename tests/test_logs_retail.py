@@ -33,6 +33,7 @@ def _log(spark, lines):
 
 
 def test_log_fields_keep_quotes_and_absent_pair_is_null(spark):
+    # Made-up log lines for the test, one of them deliberately not a log line.
     lines = ['h - u [10/Oct/2014:13:55:36 -0800] "GET /a?b=1 HTTP/1.0" 200 2326 "http://r/" "Agent 1"',
              'h - - [10/Oct/2014:13:55:36 -0800] "GET / HTTP/1.0" 404 -',
              'junk', 'h - - - "GET / HTTP/1.0" 200 5  ']
@@ -67,6 +68,7 @@ def test_co_purchase_blocks_give_same_pairs(spark, small):
 
 def test_strict_dates(spark):
     from quarry.functions.dates import parse_strict_datetime
+    # Made-up date texts for the test, most of them deliberately malformed.
     vals = ["2013-02-28 10:00:00", "2013-02-30 10:00:00", "2013-2-28 10:00:00",
             "2013-02-28T10:00:00", "", None, "2013-02-28 24:00:00", "2013-02-28 10:00:60"]
     df = spark.createDataFrame([(v,) for v in vals], "date string")

@@ -62,6 +62,7 @@ def _boxes(spark):
 
 
 def _sites(spark):
+    # Made-up sites for the test, with missing, flagged and unreadable locations.
     loc = "struct<latitude:string,longitude:string,needs_recoding:boolean>"
     return spark.createDataFrame(
         [(1, {"latitude": "6", "longitude": "6", "needs_recoding": False}),
