@@ -1,7 +1,7 @@
 """Databases and typed tables in the session catalog.
 
-Tables are external Parquet tables at a stable location under the shared folder, so a new
-session can create them again over existing files, and every load replaces their contents.
+Tables are external Parquet tables in a folder of this application under the shared folder;
+every load replaces their contents, which this application wrote itself.
 """
 
 from __future__ import annotations
@@ -26,7 +26,10 @@ def create_table(spark: SparkSession, database: str, table: str, schema: StructT
                  location: str | None = None) -> str:
     """Create ``database.table`` with the given columns and types if it does not exist."""
     create_database(spark, database)
-    location = location or shared_path(spark, f"warehouse/{database}.db/{table}")
+    # By default each application gets its own table folder, so loading a table never replaces
+    # files written by another run.
+    app = spark.sparkContext.applicationId
+    location = location or shared_path(spark, f"warehouse-{app}/{database}.db/{table}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({columns}) "
               f"USING parquet LOCATION {sql_string(location)}")
