@@ -117,8 +117,8 @@ def document_frequency(tf: DataFrame) -> DataFrame:
 
 
 def tfidf(tf_df: DataFrame, n_docs: Column | int, integer_idf: bool = False) -> DataFrame:
-    """tf * ln(N / df), with no smoothing or normalisation. ``integer_idf`` floors N / df first,
-    as some historical versions of this job did."""
+    """tf * ln(N / df), with no smoothing or normalisation. ``integer_idf`` floors N / df first
+    (the legacy integer formula)."""
     n = F.lit(n_docs) if isinstance(n_docs, int) else n_docs
     ratio = n.cast("double") / F.col("df").cast("double")
     if integer_idf:

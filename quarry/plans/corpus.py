@@ -86,8 +86,8 @@ def tfidf_scores(spark: SparkSession, folder: str, stopwords=DEFAULT_STOPWORDS)
 
 def tfidf_scores_integer_idf(spark: SparkSession, folder: str,
                              stopwords=DEFAULT_STOPWORDS) -> DataFrame:
-    """The scores with N / df floored before the logarithm, as an early version of the job
-    computed them (terms in over half the documents then score 0); for comparing reports."""
+    """The scores with N / df floored before the logarithm, the legacy integer formula (terms
+    in over half the documents then score 0); for comparing with reports made with it."""
     return _scores(spark, folder, stopwords, integer_idf=True)
 
 

@@ -119,9 +119,9 @@ def airport_delay_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def airport_delay_stats_legacy(spark: SparkSession, folder: str) -> DataFrame:
-    """The per-origin summary as one historical version of the job printed it: deviation
-    sqrt(population variance - 1), with deviation and mean NULL where that is negative.
-    Kept to compare new reports with old ones."""
+    """The per-origin summary with the legacy deviation formula sqrt(population variance - 1),
+    deviation and mean NULL where that is negative; for comparing with reports made with that
+    formula."""
     flights = _flights(spark, folder).select(
         "origin", default_unparseable(F.col("arrive_delay"), 0.0).alias("arrive_delay"))
     return describe_by_key(flights, "origin", "arrive_delay", legacy_stddev=True,
