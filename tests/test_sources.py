@@ -82,3 +82,15 @@ def test_scratch_folders_live_under_the_shared_checkpoint_folder(spark):
     a, b = scratch_path(spark, "job"), scratch_path(spark, "job")
     assert a != b and a.startswith(root) and b.startswith(root)
     assert shared_path(spark, "tables") == shared_path(spark, "tables")
+
+
+def test_sinks_never_replace_existing_files(spark, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+    df = spark.createDataFrame([("a", 1)], "w string, n long")
+    target = tmp_path / "taken"
+    target.mkdir()
+    (target / "keep.txt").write_text("mine")
+    with pytest.raises(AnalysisException):
+        sinks.sink_key_value(df, str(target))
+    assert (target / "keep.txt").read_text() == "mine"
