@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.operators import events as ops
 from quarry.session import scratch_path
@@ -16,14 +15,17 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "impressions")
 
 
-def decode_impressions(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
-    """Typed events for every line that is one JSON object; the other lines are written with
-    their file_name and line_no to a quarantine folder."""
+def decode_impressions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Typed events for every line that is one JSON object. Every line is parsed once and
+    written, in one pass, to ``<out>/decoded=true`` (the events) or ``<out>/decoded=false``
+    (the quarantine of lines that do not decode, with file_name, line_no and the raw value);
+    the events are returned as stored."""
     decoded = ops.decode_events(_lines(spark, folder), "value", keep=(*_KEYS, "value"))
-    bad = decoded.where(~F.col("_decoded")).select(*_KEYS, "value")
-    bad.write.mode("errorifexists").parquet(quarantine or scratch_path(spark, "impressions-quarantine"))
-    return decoded.where("_decoded").select(*_KEYS, "timestamp_ms", "event_time", "ip", "cid",
-                                            "sku", "action")
+    root = out or scratch_path(spark, "impressions-decoded")
+    (decoded.withColumnRenamed("_decoded", "decoded")
+     .write.mode("errorifexists").partitionBy("decoded").parquet(root))
+    return spark.read.parquet(f"{root}/decoded=true").select(
+        *_KEYS, "timestamp_ms", "event_time", "ip", "cid", "sku", "action")
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:

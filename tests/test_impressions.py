@@ -134,3 +134,11 @@ def test_continuous_ingest_picks_up_new_files(spark, tmp_path):
     finally:
         query.stop()
     assert sorted(r.value for r in streaming.read_ingested(spark, sink).collect()) == ["one", "two"]
+
+
+def test_decoded_plus_quarantined_is_every_line(spark, odd, tmp_path):
+    out = str(tmp_path / "decoded")
+    events = plan.decode_impressions(spark, odd, out=out)
+    bad = spark.read.parquet(f"{out}/decoded=false")
+    assert events.count() + bad.count() == spark.read.parquet(f"{odd}/impressions.parquet").count()
+    assert bad.where("file_name is null or line_no is null").count() == 0
