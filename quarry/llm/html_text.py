@@ -240,10 +240,10 @@ def _outermost(nodes: list[Node]) -> list[Node]:
 
 
 def visible_text(html: str | None) -> str:
-    """All text of a page but for its head, scripts and styles."""
+    """All text of a page but for its head, title, scripts and styles."""
     root = parse(html or "")
     for node in _nodes(root):
-        node.dropped = node.tag == "head"
+        node.dropped = node.tag in ("head", "title")
     return text_of([root])
 
 

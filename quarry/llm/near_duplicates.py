@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
 from quarry.llm.shingles import shingle_set
+from quarry.llm.sizes import broadcast_if_small
 from quarry.session import ensure_checkpoint_dir
 
 SKETCH = 64
@@ -183,8 +184,8 @@ def confirm(members: DataFrame, texts: DataFrame, percent: int, words: int,
     seats = (tasks.select("family", "block", F.col("block").alias("one"), "with")
              .union(tasks.where("with > block").select("family", F.col("with").alias("block"),
                                                        F.col("block").alias("one"), "with")))
-    seated = (placed.join(seats, ["family", "block"])
-              .groupBy("rep").agg(F.collect_list(F.struct("family", "one", "with")).alias("tasks")))
+    seated = broadcast_if_small(placed.join(seats, ["family", "block"]).groupBy("rep").agg(
+        F.collect_list(F.struct("family", "one", "with")).alias("tasks")))
     rows = (texts.join(seated, "rep").select("rep", "text", F.explode("tasks").alias("t"))
             .select("rep", "text", "t.*"))
 
@@ -232,5 +233,6 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return (sketched.select("doc_id", "n_shingles", "set_key",
                             F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int").alias("salt"))
             .join(named, ["set_key", "salt"], "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+            .select("doc_id", "n_shingles", F.when(
+                F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
