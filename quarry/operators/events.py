@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.json import (json_epoch_millis_field, json_string_field,
                                    json_string_or_integer_field, parse_json_object)
+from quarry.operators.joins import join_per_key
 from quarry.operators.stats import crosstab
 
 EVENT_FIELDS = ("timestamp_ms", "ip", "cid", "sku", "action")
@@ -28,14 +29,15 @@ def decode_events(lines: DataFrame, value: str = "value", keep: tuple[str, ...]
     Each line is parsed once, behind a generator barrier, so filters applied to the events
     later never repeat the parsing; the fields are then typed in one projection, where repeated
     sub-expressions are shared and unused fields are pruned."""
-    parsed = _barrier(lines.select(*keep, parse_json_object(value).alias("_obj")), keep, ["_obj"])
-    obj = F.col("_obj")
-    ts = json_epoch_millis_field(obj, "timestamp")
+    parsed = _barrier(lines.select(*keep, parse_json_object(value).alias("_obj"), F.col(value).alias("_text")),
+                      keep, ["_obj", "_text"])
+    obj, text = F.col("_obj"), F.col("_text")
+    ts = json_epoch_millis_field(obj, "timestamp", text)
     typed = parsed.select(
         *keep, obj.isNotNull().alias("_decoded"), ts.alias("timestamp_ms"),
         F.timestamp_millis(ts).alias("event_time"),
         json_string_field(obj, "ip").alias("ip"),
-        json_string_or_integer_field(obj, "cid").alias("cid"),
+        json_string_or_integer_field(obj, "cid", text).alias("cid"),
         json_string_field(obj, "sku").alias("sku"),
         json_string_field(obj, "action").alias("action"))
     return typed
@@ -69,7 +71,7 @@ def json_quote(s: Column) -> Column:
     above U+FFFF), as Python's json module writes it by default."""
     # Printable ASCII without quote or backslash needs no escaping: the common case skips the
     # per-character pass.
-    plain = s.rlike(r'^[ !#-\[\]-~]*$')
+    plain = s.rlike(r'^[ !#-\[\]-~]*\z')
     chars = F.split(s, "")
     escaped = F.array_join(F.transform(chars, _escape_char), "")
     return F.concat(F.lit('"'), F.when(plain, s).otherwise(escaped), F.lit('"'))
@@ -108,8 +110,8 @@ def visitors_per_sku(events: DataFrame, rsd: float = 0.01, exact_below: int = 10
         F.count(F.lit(1)).alias("n_events"),
         F.approx_count_distinct(F.when(identified(with_sku), F.col("cid")), rsd).alias("approx"))
     small = est.where(F.col("approx") < exact_below).select("sku")
-    exact = (with_sku.where(identified(with_sku)).select("sku", "cid")
-             .join(small, "sku", "left_semi").distinct()
+    seen = with_sku.where(identified(with_sku)).select("sku", "cid").distinct()
+    exact = (join_per_key(seen, small, ["sku"], "left_semi")
              .groupBy("sku").agg(F.count(F.lit(1)).alias("exact")))
     return (est.join(exact, "sku", "left")
             .select("sku", "n_events",

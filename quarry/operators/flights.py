@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import mean_half_up, ratio_half_up
-from quarry.operators.joins import bounded_broadcast
 
 
 def _counts(flights: DataFrame, key: str, with_sums: bool = False) -> DataFrame:
@@ -77,7 +76,7 @@ def airline_report(flights: DataFrame, airlines: DataFrame, key: str = "airline_
     """
     measures = _with_rates(_counts(flights, key, with_sums=True))
     names = airlines.select(F.col(code).alias("_code"), "description")
-    joined = measures.join(bounded_broadcast(names), measures[key] == F.col("_code"), "left")
+    joined = measures.join((names), measures[key] == F.col("_code"), "left")
     return (joined.select(
         key, "description", "num_flights", "num_depart_delays", "depart_delay_rate",
         mean_half_up("_sum_depart", "_n_depart").alias("avg_depart_delay"),

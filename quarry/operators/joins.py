@@ -1,87 +1,53 @@
-"""Join helpers: broadcasts behind a size check, and box lookups for points."""
+"""Join helpers: lookups by a key that many rows share, and box lookups for points."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension table, in rows, that is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 100_000
 
+def join_per_key(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "inner",
+                 salts: int = 32) -> DataFrame:
+    """Join a table with one row per key to one where a key may hold a large part of the rows.
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows. Reads at most max_rows + 1 rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its row count is proven small; otherwise unchanged, so
-    the join falls back to a shuffle (which adaptive execution may still turn into a broadcast)."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def join_lookup(df: DataFrame, dim: DataFrame, on, how: str = "left",
-                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Adds the columns of a small dimension table; a broadcast join when the table is small."""
-    return df.join(bounded_broadcast(dim, max_rows), on, how)
-
-
-# Largest box table that is inlined into the query as a literal array; every point is tested
-# against each inlined box, so larger tables go through the grid join instead.
-INLINE_BOXES = 64
+    The rows of a key are spread over ``salts`` places by a hash of the whole row, and the key's
+    one row stands in each of them. Adaptive execution can't do this where ``per_key`` comes from
+    an aggregation on the same key.
+    """
+    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int"))
+    ready = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return spread.join(ready, [*keys, "_salt"], how).drop("_salt")
 
 
 def first_containing_box(points: DataFrame, boxes: DataFrame, x: str, y: str,
                          box_id: str = "area_id", payload: str = "address",
                          x_min: str = "lat_min", x_max: str = "lat_max",
                          y_min: str = "lon_min", y_max: str = "lon_max",
-                         key: str = "facility_id", cell: float | None = None) -> DataFrame:
+                         cell: float | None = None) -> DataFrame:
     """Adds ``_box_id`` and ``_payload``: the containing box with the lowest id (NULL if none).
 
-    Boxes are half-open: min <= coordinate < max. A box table proven small is inlined as a
-    literal array and searched per point in one projection, with no join and no shuffle.
-    Otherwise both sides are keyed by the grid cells of size ``cell`` (by default the mean box
-    extent) that they touch, which turns the range test into an equi-join; points (unique in
-    ``key``) are then regrouped.
+    Boxes are half-open: min <= coordinate < max. The boxes are listed by the grid cells of size
+    ``cell`` (by default the mean box extent) that they touch, and each point looks up the one
+    list of its cell, so points are never multiplied or regrouped.
     """
-    b = boxes.select(F.col(box_id).alias("id"), F.col(payload).alias("payload"),
-                     F.col(x_min).cast("double").alias("x0"), F.col(x_max).cast("double").alias("x1"),
-                     F.col(y_min).cast("double").alias("y0"), F.col(y_max).cast("double").alias("y1"))
-    px, py = F.col(x), F.col(y)
-    if cell is None and has_at_most(b, INLINE_BOXES):
-        rows = b.collect()
-        literal = F.array(*[F.struct(F.lit(r.id).alias("id"), F.lit(r.payload).alias("payload"),
-                                     F.lit(r.x0).alias("x0"), F.lit(r.x1).alias("x1"),
-                                     F.lit(r.y0).alias("y0"), F.lit(r.y1).alias("y1"))
-                            for r in rows]) if rows else None
-        if literal is None:
-            return points.withColumn("_box_id", F.lit(None)).withColumn("_payload", F.lit(None).cast("string"))
-        hits = F.filter(literal, lambda r: (r["x0"] <= px) & (px < r["x1"]) &
-                        (r["y0"] <= py) & (py < r["y1"]))
-        best = F.array_min(hits)
-        return (points.withColumn("_best", best)
-                .withColumn("_box_id", F.col("_best.id"))
-                .withColumn("_payload", F.col("_best.payload")).drop("_best"))
+    b = boxes.select(F.struct(
+        F.col(box_id).alias("id"), F.col(payload).alias("payload"),
+        F.col(x_min).cast("double").alias("x0"), F.col(x_max).cast("double").alias("x1"),
+        F.col(y_min).cast("double").alias("y0"), F.col(y_max).cast("double").alias("y1")).alias("b"))
     if cell is None:
-        # Grid cells about as large as an average box keep the cells per box and the boxes per
-        # cell small.
-        extent = b.agg(F.avg(F.greatest(F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0")))).first()[0]
+        # Cells about as large as an average box keep both the cells of a box and the boxes of a
+        # cell few.
+        extent = b.agg(F.avg(F.greatest(F.col("b.x1") - F.col("b.x0"), F.col("b.y1") - F.col("b.y0")))).first()[0]
         cell = extent if extent and extent > 0 else 1.0
-    size = cell
-    cells = (b.withColumn("_cx", F.explode(F.sequence(F.floor(F.col("x0") / size).cast("bigint"),
-                                                      F.floor(F.col("x1") / size).cast("bigint"))))
-             .withColumn("_cy", F.explode(F.sequence(F.floor(F.col("y0") / size).cast("bigint"),
-                                                     F.floor(F.col("y1") / size).cast("bigint")))))
-    keyed = (points.withColumn("_cx", F.floor(px / size).cast("bigint"))
-             .withColumn("_cy", F.floor(py / size).cast("bigint")))
-    cond = ((keyed["_cx"] == cells["_cx"]) & (keyed["_cy"] == cells["_cy"]) &
-            (cells["x0"] <= keyed[x]) & (keyed[x] < cells["x1"]) &
-            (cells["y0"] <= keyed[y]) & (keyed[y] < cells["y1"]))
-    joined = keyed.join(cells, cond, "left")
-    others = [c for c in points.columns if c != key]
-    return (joined.groupBy(keyed[key]).agg(
-        *[F.first(keyed[c]).alias(c) for c in others],
-        F.min_by(F.struct(cells["id"], cells["payload"]), cells["id"]).alias("_best"))
-        .select(key, *others, F.col("_best.id").alias("_box_id"),
-                F.col("_best.payload").alias("_payload")))
 
+    def at(c) -> Column:
+        return F.floor(c / cell).cast("bigint")
+
+    lists = (b.withColumn("_cx", F.explode(F.sequence(at(F.col("b.x0")), at(F.col("b.x1")))))
+             .withColumn("_cy", F.explode(F.sequence(at(F.col("b.y0")), at(F.col("b.y1")))))
+             .groupBy("_cx", "_cy").agg(F.collect_list("b").alias("_boxes")))
+    px, py = F.col(x), F.col(y)
+    hits = F.filter("_boxes", lambda r: (r["x0"] <= px) & (px < r["x1"]) & (r["y0"] <= py) & (py < r["y1"]))
+    return (points.withColumn("_cx", at(px)).withColumn("_cy", at(py)).join(lists, ["_cx", "_cy"], "left")
+            .withColumn("_best", F.array_min(hits))
+            .select(*points.columns, F.col("_best.id").alias("_box_id"), F.col("_best.payload").alias("_payload")))

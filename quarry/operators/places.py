@@ -49,7 +49,7 @@ def assign_neighborhood(sites: DataFrame, areas: DataFrame, key: str = "facility
     """Each site's point and neighbourhood: the containing box with the lowest area id, named
     by its address up to the first comma; 'N/A' when there is no point or no box."""
     points = site_points(sites, key, keep=keep)
-    named = first_containing_box(points, areas, "latitude", "longitude", key=key, cell=cell)
+    named = first_containing_box(points, areas, "latitude", "longitude", cell=cell)
     name = F.coalesce(F.substring_index(F.col("_payload"), ",", 1), F.lit("N/A"))
     return named.select(key, *keep, "latitude", "longitude", name.alias("neighborhood"))
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from quarry.operators.joins import bounded_broadcast
 
 # Column layouts of the batting and player files, bound by position.
 BATTING_SCHEMA = StructType([StructField("playerID", StringType()),
@@ -21,7 +20,7 @@ def top_home_runs(batting: DataFrame, master: DataFrame, k: int = 50) -> DataFra
     """The k batting rows with the most home runs, with player names; a player may appear
     several times (one row per season and stint). Ties by id, year and names, NULLs last."""
     rows = batting.where(F.col("homeruns").isNotNull()).join(
-        bounded_broadcast(master.select("playerID", "nameFirst", "nameLast")), "playerID")
+        (master.select("playerID", "nameFirst", "nameLast")), "playerID")
     return (rows.select("playerID", "nameFirst", "nameLast", "homeruns", "yearID")
             .orderBy(F.desc("homeruns"), *[F.asc_nulls_last(c) for c in
                                             ("playerID", "yearID", "nameFirst", "nameLast")])

@@ -13,6 +13,7 @@ from quarry.functions.text import (DEFAULT_STOPWORDS, header_id, is_all_digits,
                                    is_punctuation_piece, simple_lower, split_nonword,
                                    split_single_space, split_whitespace, stopword_array)
 from quarry.operators.ordered import DEFAULT_CHUNK, carry_forward, prefix_sum
+from quarry.operators.joins import join_per_key
 from quarry.operators.stats import rank_top_n
 
 
@@ -107,13 +108,13 @@ def term_frequency(terms: DataFrame) -> DataFrame:
 def document_frequency(tf: DataFrame) -> DataFrame:
     """Adds df, the number of documents holding each term.
 
-    The per-word counts are aggregated (partial counts per task) and joined back on the word;
-    a word found in most documents makes that join skewed, which adaptive execution splits.
+    The per-word counts are aggregated (partial counts per task) and joined back on the word,
+    with the rows of each word spread, since a word may be found in most documents.
     """
     # Counting rows with tf > 0 (all of them) keeps the tf aggregation in this branch's plan
     # identical to the other branch, so the tf stage is computed once and reused.
     df = tf.groupBy("word").agg(F.count_if(F.col("tf") > 0).alias("df"))
-    return tf.join(df, "word").select("word", "doc_id", "tf", "df")
+    return join_per_key(tf, df, ["word"]).select("word", "doc_id", "tf", "df")
 
 
 def tfidf(tf_df: DataFrame, n_docs: Column | int, integer_idf: bool = False) -> DataFrame:

@@ -43,29 +43,18 @@ def _flights(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "flights")
 
 
-def _source_of(spark: SparkSession, table: str) -> str | None:
-    rows = spark.sql(f"SHOW TBLPROPERTIES {table}").collect()
-    return next((r.value for r in rows if r.key == "quarry.source"), None)
+def _typed(spark: SparkSession, folder: str, table: str, schema: StructType) -> DataFrame:
+    return read_table(spark, folder, table).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def _load_flight_tables(spark: SparkSession, folder: str, force: bool = True) -> tuple[str, str]:
+def _load_flight_tables(spark: SparkSession, folder: str) -> None:
     """Create the flight database and its typed tables if absent, then replace their contents
-    from the input folder. Without ``force``, tables already loaded from the same folder in
-    this catalog are kept as they are. Returns the two qualified table names."""
+    from the input folder."""
     app = spark.sparkContext.applicationId
-    names = []
     for table, schema in (("flights", FLIGHTS_SCHEMA), ("airlines", AIRLINES_SCHEMA)):
         location = shared_path(spark, f"warehouse-{app}/{FLIGHT_DATABASE}.db/{table}")
         name = catalog.create_table(spark, FLIGHT_DATABASE, table, schema, location)
-        names.append(name)
-        if not force and _source_of(spark, name) == folder:
-            continue
-        source = read_table(spark, folder, table).select(
-            *[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        catalog.load_overwrite(source, name)
-        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('quarry.source' = "
-                  f"{catalog.sql_string(folder)})")
-    return names[0], names[1]
+        catalog.load_overwrite(_typed(spark, folder, table, schema), name)
 
 
 def flight_tables_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,10 +64,10 @@ def flight_tables_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def airline_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The headline report over the flight database (see ``operators.flights``); the tables
-    are created and loaded first unless they already hold this folder's data."""
-    flights, airlines = _load_flight_tables(spark, folder, force=False)
-    return ops.airline_report(spark.table(flights), spark.table(airlines))
+    """The headline report (see ``operators.flights``) over the folder's own flights and airlines,
+    typed as in the flight database; no table is copied for it, and none that others may load."""
+    return ops.airline_report(_typed(spark, folder, "flights", FLIGHTS_SCHEMA),
+                              _typed(spark, folder, "airlines", AIRLINES_SCHEMA))
 
 
 def airline_flight_counts(spark: SparkSession, folder: str) -> DataFrame:

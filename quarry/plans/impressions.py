@@ -24,7 +24,8 @@ def decode_impressions(spark: SparkSession, folder: str, out: str | None = None)
     root = out or scratch_path(spark, "impressions-decoded")
     (decoded.withColumnRenamed("_decoded", "decoded")
      .write.mode("errorifexists").partitionBy("decoded").parquet(root))
-    return spark.read.parquet(f"{root}/decoded=true").select(
+    stored = spark.read.schema(decoded.schema.simpleString()[7:-1].replace(":", " ").replace("_decoded", "decoded"))
+    return stored.parquet(root).where("decoded").select(
         *_KEYS, "timestamp_ms", "event_time", "ip", "cid", "sku", "action")
 
 

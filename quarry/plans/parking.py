@@ -77,7 +77,7 @@ def parking_location_clusters(spark: SparkSession, folder: str, k: int = 5,
 def _capacity(c: str, dialect: str = "duckdb") -> str:
     t = f"trim({c})"
     if dialect == "spark":
-        return (f"CASE WHEN {t} RLIKE '^[+-]?[0-9]+([.][0-9]+)?$' "
+        return (f"CASE WHEN {t} RLIKE '^[+-]?[0-9]+([.][0-9]+)?\\\\z' "
                 f"THEN try_cast(regexp_extract({t}, '^[+-]?[0-9]+', 0) AS INT) END")
     return (f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+([.][0-9]+)?') "
             f"THEN TRY_CAST(regexp_extract({t}, '^[+-]?[0-9]+', 0) AS INTEGER) END")

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import recommend as ops
-from quarry.operators.joins import bounded_broadcast
 from quarry.session import scratch_path
 from quarry.sources.files import read_table
 from quarry.sources.sinks import sink_single_file
@@ -37,10 +36,10 @@ def cohort_movie_ratings(spark: SparkSession, folder: str, lo: int = 18, hi: int
     sorted file. Ratings are aggregated before titles are joined; the cohort is a semi-join."""
     raters = read_table(spark, folder, "raters")
     cohort = raters.where(F.col("age").between(lo, hi)).select("user_id")
-    rated = _ratings(spark, folder).join(bounded_broadcast(cohort), "user_id", "left_semi")
+    rated = _ratings(spark, folder).join((cohort), "user_id", "left_semi")
     means = rated.groupBy("movie_id").agg(F.avg("rating").alias("avg_rating"),
                                           F.count(F.lit(1)).alias("n"))
-    titled = means.join(bounded_broadcast(read_table(spark, folder, "movies")
+    titled = means.join((read_table(spark, folder, "movies")
                                           .select("movie_id", "title")), "movie_id")
     report = titled.select("movie_id", "title", "avg_rating", "n")
     return sink_single_file(report, scratch_path(spark, "cohort_movie_ratings"),
@@ -88,21 +87,13 @@ def random_rating_split(spark: SparkSession, folder: str, seed: int = 42,
     return ops.split_random(_public(_ratings(spark, folder)), cols, seed, fraction)
 
 
-# Fitted movie models of this process, by (application, folder): the validation report and
-# both recommenders use the same model, so it is trained once per session and input.
-_MODELS: dict[tuple[str, str], object] = {}
-
-
 def _time_split_model(spark: SparkSession, folder: str):
     split = rating_time_split(spark, folder)
     training = split.where(F.col("split") == "training").drop("split")
     validation = split.where(F.col("split") == "validation").drop("split")
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _MODELS:
-        rank, iters, reg = MOVIE_ALS
-        _MODELS[key] = ops.train_als(training, "user_id", "movie_id", "rating", rank, iters, reg,
-                                     ALS_SEED)
-    return _MODELS[key], split, training, validation
+    rank, iters, reg = MOVIE_ALS
+    model = ops.train_als(training, "user_id", "movie_id", "rating", rank, iters, reg, ALS_SEED)
+    return model, split, training, validation
 
 
 def movie_als_validation(spark: SparkSession, folder: str) -> DataFrame:

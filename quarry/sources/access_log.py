@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # host ident user [time] "request" status size ["referer" "agent"], each field as written.
 ACCESS_LOG_PATTERN = (r'^([^ ]*) ([^ ]*) ([^ ]*) (-|\[[^\]]*\]) ([^ "]*|"[^"]*") (-|[0-9]*) '
-                      r'(-|[0-9]*)(?: ([^ "]*|".*") ([^ "]*|".*"))?$')
+                      r'(-|[0-9]*)(?: ([^ "]*|".*") ([^ "]*|".*"))?\z')
 
 # The same pattern with the space that opens the optional pair captured as group 8, so that
 # a present-but-empty referer can be told from an absent one. Referer and agent move to 9, 10.

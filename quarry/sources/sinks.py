@@ -5,13 +5,14 @@ was stored and the computation before the write runs once. Writers never replace
 files: the target folder must not exist yet.
 
 Delimited text keeps tabs, newlines and carriage returns inside quoted values and tells the
-empty string from NULL; NULL is written as ``\\N``, so a text value of exactly ``\\N`` reads
-back as NULL.
+empty string from NULL. NULL is written as ``\\N``; a text value of that form gets one more
+backslash, which reading takes away.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _TEXT_OPTIONS = {
     "quote": '"', "escape": '"', "nullValue": "\\N", "lineSep": "\n",
@@ -24,14 +25,20 @@ def _ddl(df: DataFrame) -> str:
 
 
 def _write(df: DataFrame, path: str, sep: str) -> None:
+    texts = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    df = df.withColumns({c: F.when(F.col(c).rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), F.col(c)))
+                         .otherwise(F.col(c)) for c in texts})
     (df.write.mode("errorifexists").options(**_TEXT_OPTIONS).option("sep", sep)
      .option("emptyValue", '""').csv(path))
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = "\t") -> DataFrame:
     """Delimited text written by these sinks. Records may span lines (quoted newlines)."""
-    return (spark.read.schema(schema).options(**_TEXT_OPTIONS).option("sep", sep)
-            .option("multiLine", True).csv(path))
+    df = (spark.read.schema(schema).options(**_TEXT_OPTIONS).option("sep", sep)
+          .option("multiLine", True).csv(path))
+    texts = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    return df.withColumns({c: F.when(F.col(c).rlike(r"\A\\{2,}N\z"), F.substring(c, 2, 2**31 - 1))
+                           .otherwise(F.col(c)) for c in texts})
 
 
 def sink_key_value(df: DataFrame, path: str, sep: str = "\t") -> DataFrame:
@@ -47,12 +54,11 @@ def sink_single_file(df: DataFrame, path: str, order: list[Column | str] | None
                      sep: str = "\t") -> DataFrame:
     """One delimited text file, optionally sorted; for reports small enough for one writer.
 
-    The sort runs distributed (range partitioning); merging the sorted partitions in order
-    into one writer keeps the global order.
+    Only the finished rows go to the one writer, which sorts them; the work before stays parallel.
     """
     schema = _ddl(df)
-    out = df.orderBy(*order) if order else df
-    _write(out.coalesce(1), path, sep)
+    out = df.repartition(1)
+    _write(out.sortWithinPartitions(*order) if order else out, path, sep)
     back = read_delimited(df.sparkSession, path, schema, sep)
     return back.orderBy(*order) if order else back
 

@@ -21,7 +21,7 @@ def stream_spool_directory(spark: SparkSession, path: str,
     """A stream of the text lines (``value``) of the files arriving in ``path``, oldest file
     first; partition folders (``name=value``) become columns. Without a limit, every file that
     has arrived goes into the next micro-batch."""
-    reader = spark.readStream.format("text").option("latestFirst", False)
+    reader = spark.readStream.format("text").option("latestFirst", False).option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)
