@@ -240,11 +240,26 @@ def _outermost(nodes: list[Node]) -> list[Node]:
 
 
 def visible_text(html: str | None) -> str:
-    """All text of a page but for its head, title, scripts and styles."""
-    root = parse(html or "")
-    for node in _nodes(root):
-        node.dropped = node.tag in ("head", "title")
-    return text_of([root])
+    """All text of a page but for its head, title, scripts and styles, as one line. Needs no tree
+    of elements, so it is several times faster than looking for the article."""
+    html = html or ""
+    out, at, skipped = [], 0, ""
+    for m in _TOKEN.finditer(html):
+        if m.start() > at and not skipped:
+            out.append(html[at:m.start()])
+        at = m.end()
+        tag = (m["tag"] or m["tag2"] or "").lower()
+        if not tag:
+            continue
+        if tag not in INLINE:
+            out.append(" ")
+        if tag in ("head", "title") and not skipped:
+            skipped = "" if m["end"] or m["end2"] else tag
+        elif tag == skipped or tag == "body":
+            skipped = ""
+    if not skipped:
+        out.append(html[at:])
+    return " ".join("".join(unescape(x) if "&" in x else x for x in out).split())
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", out: str = "text") -> DataFrame:
