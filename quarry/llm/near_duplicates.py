@@ -10,7 +10,8 @@
 3. Within a list, the sketch of the union estimates the similarity of each two members. Those
    that may be similar enough are chained into families, with one link for each member.
 4. Families are compared on their full shingle sets, block by block, and each block returns one
-   link per member of a similar group. Components of these links are the result.
+   link per member of a similar group. Members that are connected already aren't compared again.
+   Components of these links are the result.
 """
 
 from __future__ import annotations
@@ -98,9 +99,9 @@ def families(classes: DataFrame, similarity: float, list_block: int = 1024) -> D
             yield _estimate(rest, np.empty(0, dtype=np.int64), least)
 
     small = with_sketch.mapInPandas(run, "a bigint, b bigint")
-    large = (lists.where(F.col("df") > list_block)
-             .select(F.col("rep").alias("a"), F.min("rep").over(Window.partitionBy("value")).alias("b"))
-             .where("a <> b"))
+    long_lists = lists.where(F.col("df") > list_block).select("rep", "value").checkpoint()
+    first = broadcast_if_small(long_lists.groupBy("value").agg(F.min("rep").alias("b")))
+    large = long_lists.join(first, "value").select(F.col("rep").alias("a"), "b").where("a <> b")
     return small.union(large)
 
 
@@ -164,28 +165,17 @@ def _groups(similar: np.ndarray) -> np.ndarray:
     return group
 
 
-def confirm(members: DataFrame, texts: DataFrame, percent: int, words: int,
-            block_shingles: int = 400_000) -> DataFrame:
-    """Links (a, b) between the members (rep, family, n_shingles) of each family whose full sets
-    have ``100 * intersection >= percent * union``, one for each member of a similar group.
+def _in_bands(members: DataFrame) -> DataFrame:
+    """Add the band, a range of set sizes an eighth wide on a natural log scale, and the weight of
+    each member in a comparison."""
+    return (members.withColumn("band", F.floor(F.log("n_shingles") * 8).cast("int"))
+            .withColumn("weight", F.col("n_shingles") + 400))
 
-    A family larger than a block is sorted by set size and cut into blocks; each two blocks whose
-    sizes allow the similarity are compared in a task of their own.
-    """
-    by_size = Window.partitionBy("family").orderBy("n_shingles", "rep").rowsBetween(
-        Window.unboundedPreceding, -1)
-    placed = members.withColumn("block", F.floor(
-        F.coalesce(F.sum(F.col("n_shingles") + 400).over(by_size), F.lit(0)) / block_shingles).cast("int"))
-    blocks = placed.groupBy("family", "block").agg(F.min("n_shingles").alias("lo"),
-                                                   F.max("n_shingles").alias("hi"))
-    other = blocks.select("family", F.col("block").alias("with"), F.col("lo").alias("lo2"))
-    tasks = (blocks.join(other, "family")
-             .where((F.col("with") >= F.col("block")) & (F.col("hi") * 100 >= F.col("lo2") * percent)))
-    seats = (tasks.select("family", "block", F.col("block").alias("one"), "with")
-             .union(tasks.where("with > block").select("family", F.col("with").alias("block"),
-                                                       F.col("block").alias("one"), "with")))
-    seated = broadcast_if_small(placed.join(seats, ["family", "block"]).groupBy("rep").agg(
-        F.collect_list(F.struct("family", "one", "with")).alias("tasks")))
+
+def _compare(seats: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
+    """Links (a, b, one) among the members that sit in the same task (rep, family, one, with), one
+    for each member of a similar group."""
+    seated = broadcast_if_small(seats.groupBy("rep").agg(F.collect_set(F.struct("family", "one", "with")).alias("tasks")))
     rows = (texts.join(seated, "rep").select("rep", "text", F.explode("tasks").alias("t"))
             .select("rep", "text", "t.*"))
 
@@ -197,9 +187,68 @@ def confirm(members: DataFrame, texts: DataFrame, percent: int, words: int,
         group = _groups(100 * common >= percent * (sizes[:, None] + sizes[None, :] - common))
         reps = batch["rep"].to_numpy()
         linked = group != np.arange(len(reps))
-        return pd.DataFrame({"a": reps[linked], "b": reps[group[linked]]})
+        return pd.DataFrame({"a": reps[linked], "b": reps[group[linked]], "one": batch["one"][linked]})
+
+    return rows.groupBy("family", "one", "with").applyInPandas(compare, "a bigint, b bigint, one bigint")
+
+
+def confirm(members: DataFrame, texts: DataFrame, percent: int, words: int,
+            block_shingles: int = 400_000) -> DataFrame:
+    """Links (a, b) that connect the members (rep, family, n_shingles) of each family whose full
+    sets have ``100 * intersection >= percent * union``.
+
+    A family larger than a block is cut into blocks by set size and by a hash. Each block is
+    compared in itself and with one pivot for each band of sizes, which mostly connects the whole
+    family. Comparing members that are connected already would add nothing, so only the others
+    go on to be compared with all blocks whose sizes allow the similarity.
+    """
+    sized = _in_bands(members).checkpoint()
+    # A family has few bands, whatever its number of members.
+    bands = (sized.groupBy("family", "band").agg(F.sum("weight").alias("weight"), F.min("rep").alias("pivot"))
+             .withColumn("total", F.sum("weight").over(Window.partitionBy("family"))))
+    large = broadcast_if_small(bands.where(F.col("total") > block_shingles).select(
+        "family", "band", "pivot", F.ceil(F.col("weight") / block_shingles).alias("parts")))
+    placed = sized.join(large, ["family", "band"], "left")
+    # Families that fit in a block are one task, numbered -1.
+    own = placed.select("rep", "family", F.when(F.col("parts").isNull(), -1).otherwise(F.col("band")).cast("bigint").alias("one"),
+                        F.coalesce(F.pmod(F.xxhash64("rep"), F.col("parts")), F.lit(0)).alias("with"))
+    # A pivot also sits in the next lower band, so that bands are connected with each other.
+    pivots = (large.select("family", "pivot", F.explode(F.array("band", F.col("band") - 1)).alias("band"))
+              .join(large.select("family", "band", "parts"), ["family", "band"])
+              .select(F.col("pivot").alias("rep"), "family", F.col("band").cast("bigint").alias("one"),
+                      F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("with")))
+    links = _compare(own.union(pivots), texts, percent, words).checkpoint()
+    if large.isEmpty():
+        return links
+    seats = _left_over(placed.where("parts is not null"), links.where("one >= 0"), percent, block_shingles)
+    return links.union(_compare(seats, texts, percent, words))
+
 
-    return rows.groupBy("family", "one", "with").applyInPandas(compare, "a bigint, b bigint")
+def _left_over(members: DataFrame, links: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+    """Seats for the members that the links don't connect to the largest part of their family, with
+    each other and with that part."""
+    parts = connected_components(links).withColumnRenamed("node", "rep")
+    named = (members.select("rep", "family", "n_shingles", "band", "weight").join(parts, "rep", "left")
+             .withColumn("component", F.coalesce("component", "rep")).checkpoint())
+    largest = broadcast_if_small(
+        named.groupBy("family", "component").count().groupBy("family")
+        .agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("n"))
+        .where("n > 1").select("family", "main"))
+    state = named.join(largest, "family").withColumn("settled", F.col("component") == F.col("main"))
+    cuts = broadcast_if_small(state.groupBy("family", "settled", "band").agg(
+        F.ceil(F.sum("weight") / block_shingles).alias("parts")))
+    # Blocks are numbered by band and part, those of settled members below zero.
+    number = F.col("band") * F.lit(2**32) + F.pmod(F.xxhash64("rep"), F.col("parts")) + 1
+    placed = (state.join(cuts, ["family", "settled", "band"])
+              .withColumn("block", F.when(F.col("settled"), -number).otherwise(number)))
+    blocks = placed.groupBy("family", "block").agg(F.min("n_shingles").alias("lo"), F.max("n_shingles").alias("hi"))
+    other = blocks.select("family", F.col("block").alias("with"), F.col("lo").alias("lo2"), F.col("hi").alias("hi2"))
+    tasks = (blocks.where("block > 0").join(other, "family")
+             .where((F.col("with") < 0) | (F.col("with") >= F.col("block")))
+             .where((F.col("hi") * 100 >= F.col("lo2") * percent) & (F.col("hi2") * 100 >= F.col("lo") * percent))
+             .select("family", F.col("block").alias("one"), "with"))
+    seats = tasks.withColumn("block", F.explode(F.array_distinct(F.array("one", "with"))))
+    return placed.join(seats, ["family", "block"]).select("rep", "family", "one", "with")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 85,
