@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from quarry.functions.text import split_single_space
 
 DEFAULT_FEATURES = 10_000
-_SPARSE = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
 
 
 def _hashing(num_features: int, input_col: str = "_tokens", output_col: str = "features"):
@@ -26,7 +25,7 @@ def hashed_features(docs: DataFrame, key: str = "msg_id", text: str = "body",
     """Per document, the distinct hash buckets of its tokens (ascending) and each bucket's
     token count, from the same hashing the classifier uses."""
     vec = _hashing(num_features).transform(with_tokens(docs.select(key, text), text))
-    sparse = F.from_json(F.to_json(F.struct(F.col("features").alias("v"))), _SPARSE)["v"]
+    sparse = F.unwrap_udt("features")
     return vec.select(key, sparse["indices"].alias("indices"), sparse["values"].alias("counts"))
 
 

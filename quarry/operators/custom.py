@@ -163,12 +163,14 @@ def combine_by_key(df: DataFrame, key: str, value: str, create: Callable[[object
     def fold(batches):
         states: dict = {}
         for pdf in batches:
-            for k, v in zip(pdf[key].tolist(), pdf[value].tolist()):
+            for k, v in zip(pdf["key"].tolist(), pdf["value"].tolist()):
                 states[k] = merge_value(states[k], v) if k in states else create(v)
         if states:
             yield pd.DataFrame({"key": list(states), "state": [pickle.dumps(s) for s in states.values()]})
 
-    partial = df.select(key, value).mapInPandas(fold, f"key {key_type}, state binary")
+    # Keys travel as text, because pandas would turn whole numbers with a NULL among them into floats.
+    partial = df.select(F.col(key).cast("string").alias("key"), F.col(value).alias("value")).mapInPandas(
+        fold, "key string, state binary")
 
     def merge_runs(batches):
         from itertools import groupby
@@ -193,5 +195,5 @@ def combine_by_key(df: DataFrame, key: str, value: str, create: Callable[[object
             yield pd.DataFrame([(open_key, finish(open_state))], columns=["key", "result"])
 
     return (partial.repartition("key").sortWithinPartitions("key")
-            .mapInPandas(merge_runs, f"key {key_type}, result {result_type}")
-            .withColumnRenamed("key", key))
+            .mapInPandas(merge_runs, f"key string, result {result_type}")
+            .select(F.col("key").cast(key_type).alias(key), "result"))

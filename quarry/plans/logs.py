@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quarry.operators import logs as ops
-from quarry.session import shared_path
+from quarry.session import scratch_path, shared_path
 from quarry.sources import catalog
 from quarry.sources import access_log
 from quarry.sources.access_log import FIELDS, MARKED_ACCESS_LOG_PATTERN
@@ -22,13 +22,15 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
     """Parses every raw line into nine text fields and loads them into the log table
-    (created if absent, contents replaced); returns each raw line with its fields."""
-    parsed = access_log.parse_access_log(_lines(spark, folder))
+    (created if absent, contents replaced); returns each raw line with its fields. Lines are
+    parsed and written once: the table and the result read the same files."""
+    path = scratch_path(spark, "access-log")
+    access_log.parse_access_log(_lines(spark, folder)).write.parquet(path)
     app = spark.sparkContext.applicationId
     table = catalog.create_table(spark, LOG_DATABASE, "apache_log", LOG_TABLE_SCHEMA,
                                  shared_path(spark, f"warehouse-{app}/{LOG_DATABASE}.db/apache_log"))
-    catalog.load_overwrite(parsed.select(*FIELDS), table)
-    return parsed
+    catalog.load_from_files(spark, table, path)
+    return spark.read.parquet(path)
 
 
 def format_access_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
-"""User-written mapper, combiner and reducer run over ``corpus_lines``: the classic word count,
-written as plain Python functions and executed by ``operators.custom.map_reduce``."""
+"""User-written Python functions run on the cluster by ``operators.custom``: a mapper, combiner and
+reducer over ``corpus_lines`` (the classic word count), an aggregate with a mergeable state over
+``ratings``, and a scalar function over ``parking``."""
 
 from __future__ import annotations
 
@@ -7,7 +8,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators.custom import map_reduce
+from quarry.operators.custom import apply_scalar, combine_by_key, map_reduce
 from quarry.sources.files import read_table
 
 _WHITESPACE = re.compile(r"[ \t\r\n\x0b\f]+")
@@ -29,3 +30,38 @@ def custom_map_reduce(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts of every corpus line by the user-written mapper, combiner and reducer."""
     lines = read_table(spark, folder, "corpus_lines").select("value")
     return map_reduce(lines, word_mapper, sum_values, combiner=sum_values)
+
+
+def custom_mean_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every movie's mean rating by a user-written aggregate, whose (sum, count) states are merged."""
+    rated = read_table(spark, folder, "ratings").where("rating is not null")
+    return combine_by_key(
+        rated, "movie_id", "rating", create=lambda v: (v, 1), merge_value=lambda s, v: (s[0] + v, s[1] + 1),
+        merge_states=lambda a, b: (a[0] + b[0], a[1] + b[1]), finish=lambda s: s[0] / s[1],
+        result_type="double").withColumnRenamed("result", "mean_rating")
+
+
+def capacity_class(capacity: str | None) -> str:
+    """How large a parking site is, from its capacity as text."""
+    if not re.fullmatch("[0-9]{1,9}", capacity or ""):
+        return "unknown"
+    return "small" if int(capacity) < 10 else "medium" if int(capacity) < 100 else "large"
+
+
+def custom_capacity_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The size class of every parking site by a user-written scalar function."""
+    sites = read_table(spark, folder, "parking").select("facility_id", "regcap")
+    return apply_scalar(sites, capacity_class, "regcap", "string", "capacity_class")
+
+
+CUSTOM_MEAN_RATINGS_SQL = """
+SELECT movie_id, avg(rating) AS mean_rating FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id
+"""
+
+CUSTOM_CAPACITY_CLASSES_SQL = """
+SELECT facility_id, regcap,
+       CASE WHEN regcap IS NULL OR NOT regexp_full_match(regcap, '[0-9]{1,9}') THEN 'unknown'
+            WHEN CAST(regcap AS INTEGER) < 10 THEN 'small'
+            WHEN CAST(regcap AS INTEGER) < 100 THEN 'medium' ELSE 'large' END AS capacity_class
+FROM parking
+"""

@@ -42,6 +42,13 @@ def load_overwrite(df: DataFrame, table: str) -> DataFrame:
     return df.sparkSession.table(table)
 
 
+def load_from_files(spark: SparkSession, table: str, path: str) -> None:
+    """Replace a table's contents with Parquet files that are already written; columns are found
+    by name and further ones are ignored. Nothing is copied or removed."""
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(path)}")
+    spark.catalog.refreshTable(table)
+
+
 def describe_tables(spark: SparkSession, database: str, tables: list[str]) -> DataFrame:
     """One row per (table_name, column_name) with its 1-based ordinal and lower-case type."""
     rows = []

@@ -63,14 +63,19 @@ def count_actions(spark: SparkSession, spool: str, table: str, checkpoint: str,
     """Keeps the running count of decoded events per action over everything that arrived in
     ``spool``. The counts are state in the checkpoint. After every batch the whole current
     result is written to a new folder under ``table`` named for the batch (and a fresh attempt
-    id), so nothing is ever overwritten; ``read_counts`` reads the newest complete batch, and a
-    replayed batch only adds a newer copy of the same counts."""
+    id) together with its number of rows, so nothing is ever overwritten; ``read_counts`` reads
+    the newest complete folder, and a replayed batch only adds another copy of the same counts."""
     events = decoded_events(stream_spool_directory(spark, spool, max_files_per_trigger))
     counts = action_counts(events)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex[:12]
-        batch.write.mode("errorifexists").parquet(f"{table}/batch={batch_id:012d}-{attempt}")
+        counted = batch.persist()
+        try:
+            (counted.withColumn("rows", F.lit(counted.count())).write.mode("errorifexists")
+             .parquet(f"{table}/batch={batch_id:012d}-{attempt}"))
+        finally:
+            counted.unpersist()
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -78,14 +83,15 @@ def count_actions(spark: SparkSession, spool: str, table: str, checkpoint: str,
 
 
 def read_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The running counts last published by ``count_actions``: the rows of the newest batch
-    folder. Batch folders appear as a ``batch`` column; a write that never committed leaves no
-    visible files, so it is never picked."""
+    """The running counts last published by ``count_actions``: the rows of the newest
+    complete batch folder. Batch folders appear as a ``batch`` column; one whose write broke off
+    holds fewer rows than it says, or none, and is never picked."""
     from pyspark.errors import AnalysisException
 
     try:
-        published = spark.read.schema("action string, n bigint, batch string").parquet(table)
-        latest = published.agg(F.max("batch")).first()[0]
+        published = spark.read.schema("action string, n bigint, rows bigint, batch string").parquet(table)
+        latest = (published.groupBy("batch").agg(F.count("*").alias("held"), F.max("rows").alias("rows"))
+                  .where("held = rows").agg(F.max("batch")).first()[0])
     except AnalysisException:
         latest = None
     if latest is None:

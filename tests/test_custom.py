@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from conftest import assert_same_rows
 from quarry.operators import custom
 from quarry.operators.text import word_count_whitespace
 from quarry.plans import mapreduce
@@ -43,3 +45,17 @@ def test_combine_by_key_mean_matches_builtin(spark, odd):
     rows = got.collect()
     assert len(rows) == len(want)
     assert all(abs(r.result - want[r.movie_id]) < 1e-9 for r in rows)
+
+
+@pytest.mark.parametrize("query,sql", [
+    (mapreduce.custom_mean_ratings, mapreduce.CUSTOM_MEAN_RATINGS_SQL),
+    (mapreduce.custom_capacity_classes, mapreduce.CUSTOM_CAPACITY_CLASSES_SQL)])
+def test_user_functions_match_sql(spark, odd, query, sql):
+    assert_same_rows(query(spark, odd), odd, sql)
+
+
+def test_combine_by_key_keeps_large_and_absent_keys(spark):
+    big = 2**60 + 1
+    df = spark.createDataFrame([(big, 1), (None, 2), (big, 3), (None, 4)], "k bigint, v bigint").repartition(3)
+    got = custom.combine_by_key(df, "k", "v", int, lambda s, v: s + v, lambda a, b: a + b, int, "bigint")
+    assert {r.k: r.result for r in got.collect()} == {big: 4, None: 6}

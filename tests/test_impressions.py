@@ -120,6 +120,10 @@ def test_running_counts_survive_restart(spark, tmp_path):
     streaming.count_actions(spark, spool, table, ckpt)
     got = {r.action: r.n for r in streaming.read_counts(spark, table).collect()}
     assert got == {"view": 2, "VIEW": 1}
+    # A later batch that broke off while it was written is not read.
+    (spark.createDataFrame([("view", 9, 2)], "action string, n bigint, rows bigint").write
+     .parquet(f"{table}/batch=999999999999-broken"))
+    assert {r.action: r.n for r in streaming.read_counts(spark, table).collect()} == got
 
 
 def test_continuous_ingest_picks_up_new_files(spark, tmp_path):

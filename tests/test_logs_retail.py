@@ -78,7 +78,18 @@ def test_strict_dates(spark):
 
 def test_quarantine_keeps_every_invalid_row(spark, odd, tmp_path):
     raw = spark.read.parquet(f"{odd}/purchases.parquet")
-    typed = retail_ops.load_purchases(raw, str(tmp_path / "t"), str(tmp_path / "q"))
-    bad = spark.read.parquet(str(tmp_path / "q"))
+    typed = retail_ops.load_purchases(raw, str(tmp_path / "out"))
+    bad = retail_ops.quarantined_purchases(spark, str(tmp_path / "out"))
+    assert bad.drop("reason").exceptAll(raw.select("id", "upc", "customer_id", "date")).count() == 0
     assert typed.count() + bad.count() == raw.count()
     assert bad.where("reason is null").count() == 0
+
+
+def test_log_table_is_filled_and_replaced(spark, small, odd):
+    first = logs.parse_access_log(spark, small)
+    rows = first.count()
+    assert spark.table("log_data.apache_log").count() == rows
+    again = logs.parse_access_log(spark, odd)
+    table = spark.table("log_data.apache_log")
+    assert table.columns == list(logs.FIELDS) and table.exceptAll(again.drop("value")).count() == 0
+    assert table.count() == again.count() and first.count() == rows  # the first result stays
