@@ -25,9 +25,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, and one row of each doc_id. Documents
-    without an id belong to no group and stay."""
-    groups = near_duplicates.near_duplicates(docs.select("doc_id", "text")).checkpoint()
+    """Keep one document of each group linked by a similarity of 0.8 or more, and one row of each
+    doc_id. Documents without an id belong to no group and stay."""
+    groups = near_duplicates.near_duplicates(docs.select("doc_id", "text"), percent=80).checkpoint()
     dropped = broadcast_if_small(groups.where("not kept").select("doc_id").distinct())
     repeated = broadcast_if_small(groups.where("doc_id is not null").groupBy("doc_id").count()
                                   .where("count > 1").select("doc_id"))

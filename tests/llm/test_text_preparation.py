@@ -251,6 +251,16 @@ def test_personal_data_equals_plain_patterns(spark):
     assert personal_data.learn_identifiers(docs.limit(0)) == set()
 
 
+def test_corpus_keeps_one_of_two_texts_four_fifths_alike(spark):
+    import corpus_pipeline
+    words = text(1, 104).split()
+    rows = [(1, " ".join(words)), (2, " ".join(words[:95] + [f"new{i}" for i in range(9)])), (3, text(2, 104))]
+    a, b = shingles(rows[0][1]), shingles(rows[1][1])
+    assert 0.80 <= len(a & b) / len(a | b) < 0.85
+    left = corpus_pipeline.drop_near_duplicates(spark, frame(spark, rows), "")
+    assert sorted(r.doc_id for r in left.collect()) == [1, 3]
+
+
 def test_queries_and_pipeline_on_odd_tables(spark, odd):
     import corpus_pipeline
     docs = spark.read.parquet(os.path.join(odd, "documents.parquet")).count()
