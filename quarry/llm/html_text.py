@@ -27,15 +27,17 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/?$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp "
                     "small span strike strong sub sup time tt u var wbr img").split())
 # An opening tag ends an open element of these kinds, unless one of the enclosing kinds is nearer.
 CLOSES = {"li": (("li",), ("ul", "ol", "menu")), "tr": (("tr",), ("table",)),
           "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table")),
           "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)), "option": (("option",), ("select",))}
+# Any other element, and any text, ends a head that is still open.
+IN_HEAD = frozenset("base basefont bgsound link meta title noframes head".split())
 # Elements and names of parts that surround an article.
-AROUND = frozenset(("head nav footer aside form button select menu dialog object canvas audio video "
+AROUND = frozenset(("head title nav footer aside form button select menu dialog object canvas audio video "
                     "fieldset datalist").split())
 ROLES = frozenset("navigation banner contentinfo complementary search alert dialog menu menubar form".split())
 NAMES = frozenset(("ad ads adv advert adverts advertisement adsense banner sponsor sponsored promo promotion "
@@ -65,7 +67,7 @@ def parse(html: str) -> Node:
     at, here = 0, root
     for m in _TOKEN.finditer(html):
         if m.start() > at:
-            here.parts.append(unescape(html[at:m.start()]))
+            here = _add_text(here, html[at:m.start()])
         at = m.end()
         tag = (m["tag"] or m["tag2"] or "").lower()
         if not tag:
@@ -80,6 +82,8 @@ def parse(html: str) -> Node:
             continue
         if tag == "html":
             continue
+        if here.tag == "head" and tag not in IN_HEAD:
+            here = here.parent
         ends, within = CLOSES.get(tag, ((), ()))
         if tag not in INLINE and tag not in VOID:
             ends, within = (*ends, "p"), (*within, "td", "th", "li", "div", "article", "section", "table")
@@ -94,16 +98,25 @@ def parse(html: str) -> Node:
         if "=" in rest or "hidden" in rest:
             found = {k.lower(): v.strip("\"'").lower() for k, v in _ATTRIBUTE.findall(rest)}
             names = frozenset(re.split(r"[^a-z0-9]+", f"{found.get('class', '')} {found.get('id', '')}"))
-            hidden = bool(_HIDDEN.search(rest)) or found.get("role") in ROLES
+            role = found.get("role")
+            hidden = bool(_HIDDEN.search(rest)) or role in ROLES and role != tag
         node = Node(tag, here, names, hidden)
         here.parts.append(node)
         if tag not in VOID and not rest.endswith("/"):
             here = node
     if at < len(html):
-        here.parts.append(unescape(html[at:]))
+        _add_text(here, html[at:])
     return root
 
 
+def _add_text(here: Node, text: str) -> Node:
+    """Add a text to the open element, or after it if that is the head; returns what is open then."""
+    if here.tag == "head" and not text.isspace():
+        here = here.parent
+    here.parts.append(unescape(text))
+    return here
+
+
 def _nodes(root: Node) -> list[Node]:
     """Every element that isn't dropped, parents first."""
     out, todo = [], [root]
@@ -133,9 +146,27 @@ def text_of(nodes: list[Node]) -> str:
     return " ".join("".join(out).split())
 
 
+def _page_forms(order: list[Node]) -> set[int]:
+    """The forms that hold the article: an article or main part, or most of the page's running text,
+    which is all text but that of links, controls and other surroundings."""
+    if not any(n.tag == "form" for n in order):
+        return set()
+    running, holds = {}, set()
+    for node in reversed(order):
+        if node.tag in ("article", "main") or any(id(x) in holds for x in node.elements()):
+            holds.add(id(node))
+        aside = node.tag in ("a", "label") or node.tag in AROUND and node.tag != "form"
+        running[id(node)] = 0 if aside else sum(
+            len(x.strip()) if isinstance(x, str) else running.get(id(x), 0) for x in node.parts)
+    return {id(n) for n in order if n.tag == "form" and (
+        id(n) in holds or 2 * running[id(n)] > running[id(order[0])])}
+
+
 def _drop_surroundings(root: Node) -> None:
-    """Leave out menus, headers, footers, notices, adverts, forms and comments."""
+    """Leave out menus, headers, footers, notices, adverts, forms and comments. Of a form that holds
+    the article, only the controls go."""
     order = _nodes(root)
+    forms = _page_forms(order)
     holds = {id(n): False for n in order}  # an article, a main part or the page's heading
     for node in reversed(order):
         if node.tag in ("article", "main", "h1"):
@@ -143,12 +174,12 @@ def _drop_surroundings(root: Node) -> None:
         if holds[id(node)] and node.parent is not None:
             holds[id(node.parent)] = True
     for node in order:
-        if node.tag in ("html", "body", "main"):
+        if node.tag in ("html", "body", "main") or id(node) in forms:
             continue
         inside = node.parent
         while inside is not None and inside.tag not in ("article", "main"):
             inside = inside.parent
-        if node.tag in AROUND or node.names & COMMENTS:
+        if node.tag in AROUND or node.names & COMMENTS or forms and node.tag == "label":
             node.dropped = True
         elif node.tag == "header":
             node.dropped = inside is None or not holds[id(node)]
@@ -240,7 +271,7 @@ def _outermost(nodes: list[Node]) -> list[Node]:
 
 
 def visible_text(html: str | None) -> str:
-    """All text of a page but for its head, title, scripts and styles, as one line. Needs no tree
+    """All text of a page but for its title, scripts and styles, as one line. Needs no tree
     of elements, so it is several times faster than looking for the article."""
     html = html or ""
     out, at, skipped = [], 0, ""
@@ -253,9 +284,9 @@ def visible_text(html: str | None) -> str:
             continue
         if tag not in INLINE:
             out.append(" ")
-        if tag in ("head", "title") and not skipped:
+        if tag == "title" and not skipped:
             skipped = "" if m["end"] or m["end2"] else tag
-        elif tag == skipped or tag == "body":
+        elif tag in (skipped, "head", "body"):
             skipped = ""
     if not skipped:
         out.append(html[at:])

@@ -167,6 +167,22 @@ def test_main_text_of_pages(spark):
     assert got == {**{k: v.strip() for k, v in pages.items()}, None: ""}
 
 
+SAID = "Running text with many words, as articles have."
+
+
+@pytest.mark.parametrize("start", ["<body>", "<div>", "<p>", ""])
+def test_an_open_head_ends_where_content_starts(start):
+    page = f"<html><head><title>T</title><meta charset=utf-8>{start}{SAID}"
+    assert html_text.main_text(page) == html_text.visible_text(page) == SAID
+
+
+def test_a_form_around_the_page_loses_only_its_controls():
+    controls = "<input type=hidden><label>Find</label><select><option>All</select>"
+    for article in (f"<article><p>{SAID}</article>", f"<div><p>{SAID}</p></div>"):
+        assert html_text.main_text(f"<body><form role=form>{controls}{article}<button>Go</button></form>") == SAID
+    assert html_text.main_text(f"<body><div><p>{SAID}</p></div><form>{controls} Search here</form>") == SAID
+
+
 def test_archive_derivatives_name_their_source(spark):
     block = "HTTP/1.1 200 OK\r\nServer: s\r\nserver: t\r\n\r\n<title>x</title><p>Hi &amp; ho"
     rows = [("<r:1>", "http://a/", "2020", "sha1:X", block), ("<r:2>", None, None, None, None)]
