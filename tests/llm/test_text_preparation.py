@@ -183,6 +183,12 @@ def test_a_form_around_the_page_loses_only_its_controls():
     assert html_text.main_text(f"<body><div><p>{SAID}</p></div><form>{controls} Search here</form>") == SAID
 
 
+def test_custom_elements_are_not_taken_for_raw_ones():
+    page = f"<body><div><svg-icon name=x></svg-icon><p>{SAID}</p><template-card><p>{SAID}</p></template-card></div>"
+    assert html_text.main_text(page) == html_text.visible_text(page) == f"{SAID} {SAID}"
+    assert html_text.visible_text("a<svg>b</svg><script/x>c</script>d") == "ad"
+
+
 def test_archive_derivatives_name_their_source(spark):
     block = "HTTP/1.1 200 OK\r\nServer: s\r\nserver: t\r\n\r\n<title>x</title><p>Hi &amp; ho"
     rows = [("<r:1>", "http://a/", "2020", "sha1:X", block), ("<r:2>", None, None, None, None)]
