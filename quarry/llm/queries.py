@@ -89,13 +89,13 @@ def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """How alike a document's fingerprint is to that of the next document, and to that of the
     document with its second half replaced by the next one's beginning."""
     docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    own = syncmers.syncmers(docs, "text").withColumn("own", syncmers.fingerprint("anchors")).drop("anchors")
-    pairs = (syncmers.with_next(own, "doc_id", ["text", "own"])
-             .select("doc_id", F.char_length("text").cast("bigint").alias("n_chars"), "own",
-                     F.col("next.own").alias("following"),
-                     syncmers.edit_second_half("text", "next.text").alias("edited_text")))
-    edited = syncmers.syncmers(pairs, "edited_text").withColumn("edited", syncmers.fingerprint("anchors"))
-    return edited.select(
+    rows = (syncmers.with_next(docs, "doc_id", ["text"])
+            .select("doc_id", "text", F.char_length("text").cast("bigint").alias("n_chars"),
+                    F.col("next.text").alias("next_text"),
+                    syncmers.edit_second_half("text", "next.text").alias("edited_text")))
+    for text, out in (("text", "own"), ("next_text", "following"), ("edited_text", "edited")):
+        rows = syncmers.syncmers(rows, text).withColumn(out, syncmers.fingerprint("anchors")).drop("anchors")
+    return rows.select(
         "doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"),
         syncmers.as_text("own").alias("fingerprint"), syncmers.as_text("edited").alias("edited_fingerprint"),
         syncmers.likeness("own", "edited").alias("near_edited"),

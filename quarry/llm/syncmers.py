@@ -2,8 +2,10 @@
 
 A k-mer, here a run of K words, is chosen when the smallest of its inner runs of S words stands at
 its start or end. This depends on the k-mer alone, not on its surroundings, so an unchanged passage
-keeps all its anchors when the rest of a document is edited. Anchors with their positions serve to
-align texts; the smallest hashes of a document's anchors are its fingerprint.
+keeps all its anchors when the rest of a document is edited. Texts are matched by the positions of
+their anchors: two anchors in a row, with the distance between them, make a link, and a passage that
+two texts share gives both the same links wherever it stands. All links of a document are its
+fingerprint.
 """
 
 from __future__ import annotations
@@ -15,9 +17,6 @@ K, S = 5, 2
 WHITE = r"[\x20\x09-\x0D]+"
 
 
-SIZE = 64  # hashes in a fingerprint
-
-
 def syncmers(docs: DataFrame, text: str, out: str = "anchors") -> DataFrame:
     """Add the text's anchors, an array of (place of the first word, hash).
 
@@ -46,8 +45,14 @@ def syncmers(docs: DataFrame, text: str, out: str = "anchors") -> DataFrame:
 
 
 def fingerprint(anchors: str) -> Column:
-    """The SIZE smallest distinct anchor hashes, in order."""
-    return F.slice(F.sort_array(F.array_distinct(F.transform(anchors, lambda a: a["hash"]))), 1, SIZE)
+    """The distinct links of a text as hashes, in order. A single anchor is a link by itself."""
+    def link(b: Column, i: Column) -> Column:
+        a = F.get(anchors, i)
+        return F.xxhash64(a["hash"], b["hash"], b["place"] - a["place"])
+
+    links = F.transform(F.slice(anchors, F.lit(2), F.size(anchors)), link)
+    return F.sort_array(F.array_distinct(F.when(F.size(anchors) > 1, links).otherwise(
+        F.transform(anchors, lambda a: a["hash"]))))
 
 
 def as_text(print_: str) -> Column:
@@ -56,11 +61,10 @@ def as_text(print_: str) -> Column:
 
 
 def likeness(a: str, b: str) -> Column:
-    """The share of common anchors among all anchors of two texts, from 0 to 1, estimated on the
-    smallest hashes that either fingerprint holds. Two texts without words are alike."""
-    union = F.slice(F.sort_array(F.array_union(a, b)), 1, SIZE)
-    common = F.size(F.array_intersect(F.array_intersect(a, b), union))
-    return F.when(F.size(union) == 0, 1.0).otherwise(common / F.size(union))
+    """The share of common links among all links of two texts, from 0 to 1. Two texts without words
+    are alike."""
+    union = F.size(F.array_union(a, b))
+    return F.when(union == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / union)
 
 
 def with_next(rows: DataFrame, key: str, carried: list[str], rows_in_range: int = 2_000,

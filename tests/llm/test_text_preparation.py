@@ -239,6 +239,17 @@ def test_fingerprints_follow_edits(spark):
     assert {(a.place + 2, a.hash) for a in by[0].anchors} <= {(a.place, a.hash) for a in moved}
 
 
+def test_long_texts_with_one_common_passage_are_a_little_alike(spark):
+    passage = " ".join(f"common{i}" for i in range(60))
+    a, b = (" ".join(f"{x}{i}" for i in range(5000)) for x in "ab")
+    rows = [(a + " " + passage, passage + " " + b), (a, b), (a, a), ("one two", "one two"), ("", "")]
+    pairs = frame(spark, rows, "a string, b string")
+    for x in "ab":
+        pairs = syncmers.syncmers(pairs, x).withColumn(f"p{x}", syncmers.fingerprint("anchors")).drop("anchors")
+    got = [r[0] for r in pairs.select(syncmers.likeness("pa", "pb")).collect()]
+    assert 0 < got[0] < 0.02 and got[1:] == [0, 1, 1, 1]
+
+
 def _base_spans(x: str) -> list[tuple]:
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
                 "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
