@@ -67,8 +67,28 @@ def likeness(a: str, b: str) -> Column:
     return F.when(union == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / union)
 
 
-def with_next(rows: DataFrame, key: str, carried: list[str], rows_in_range: int = 2_000,
-              most_ranges: int = 1_000_000) -> DataFrame:
+def range_of(rows: DataFrame, key: str, rows_in_range: int, most_ranges: int = 10_000) -> Column | None:
+    """The number of the range that a whole-number key falls into, from 0 for the largest keys; NULL
+    without a key. Ranges hold about equally many rows, however the keys are spread. None if no
+    row has a key."""
+    count = rows.agg(F.count(key)).first()[0]
+    if not count:
+        return None
+    ranges = min(most_ranges, -(-count // rows_in_range))
+
+    def listed(values: list, kind: str) -> Column:
+        return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
+    shares = listed([i / ranges for i in range(1, ranges)] or [0.5], "double")
+    limits = sorted(set(rows.agg(F.percentile_approx(key, shares, F.lit(10 * ranges))).first()[0]))
+    steps = F.array(*[F.lit(2**i) for i in reversed(range(len(limits).bit_length()))])
+    # Binary search: how many limits are below the key.
+    below = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(listed(limits, "bigint"), at + step - 1) < F.col(key), at + step).otherwise(at))
+    return F.when(F.col(key).isNotNull(), (F.lit(len(limits)) - below).cast("bigint"))
+
+
+def with_next(rows: DataFrame, key: str, carried: list[str], rows_in_range: int = 2_000) -> DataFrame:
     """Add ``next``, a struct of the carried columns of the row with the next smaller key; the
     smallest key is followed by the largest.
 
@@ -76,15 +96,12 @@ def with_next(rows: DataFrame, key: str, carried: list[str], rows_in_range: int
     goes to the range before it, where it closes the sequence, so no range waits for another.
     Of rows with the same key, one follows the other. A row without a key follows itself.
     """
-    low, high, count = rows.agg(F.min(key), F.max(key), F.count(key)).first()
-    if not count:
+    in_range = range_of(rows, key, rows_in_range)
+    if in_range is None:
         return rows.withColumn("next", F.struct(*carried))
-    ranges = min(most_ranges, -(-count // rows_in_range))
-    width = -(-(high - low + 1) // ranges)
-    in_range = F.floor((F.lit(high) - F.col(key)) / width)
     heads = (rows.where(F.col(key).isNotNull()).groupBy(in_range.alias("range"))
              .agg(F.max(key).alias(key)))
-    order = Window.orderBy("range")  # one row for each range, at most ``most_ranges``
+    order = Window.orderBy("range")  # one row for each range, at most 10,000
     last = heads.agg(F.max("range")).first()[0]
     heads = heads.select(key, F.coalesce(F.lag("range").over(order), F.lit(last)).alias("_before"))
     placed = (rows.join(F.broadcast(heads), key, "left")

@@ -250,6 +250,14 @@ def test_long_texts_with_one_common_passage_are_a_little_alike(spark):
     assert 0 < got[0] < 0.02 and got[1:] == [0, 1, 1, 1]
 
 
+def test_ranges_hold_equally_many_rows_with_one_key_far_off(spark):
+    rows = spark.range(4000).union(spark.range(10**15, 10**15 + 1)).withColumn("text", F.col("id").cast("string"))
+    sizes = [r["count"] for r in rows.groupBy(syncmers.range_of(rows, "id", 100)).count().collect()]
+    assert max(sizes) <= 200 and len(sizes) > 30
+    follows = {r.id: int(r.next.text) for r in syncmers.with_next(rows, "id", ["text"], 100).collect()}
+    assert follows == {0: 10**15, 10**15: 3999, **{i: i - 1 for i in range(1, 4000)}}
+
+
 def _base_spans(x: str) -> list[tuple]:
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
                 "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
