@@ -7,12 +7,15 @@ punctuation of its context. None is reliable. Expectation-maximisation estimates
 agreement over the whole corpus how far each can be trusted, and a classifier of spans is trained
 on the resulting probabilities. All that these steps need are counts by pattern of votes and form,
 a table whose size does not depend on the corpus.
+
+Numbers and identifiers written in groups are candidates too. Most numbers in a corpus are harmless,
+so agreement says little about them: they are judged by their form and the field name before them.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +38,17 @@ CANDIDATE = (rf"(?<![A-Za-z0-9._%+@-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])
 FIELDS = ("token", "key", "apikey", "secret", "password", "passwort", "passwd", "pwd", "auth", "bearer",
           "credential", "session", "cookie", "account", "konto", "cuenta", "compte", "iban", "ssn", "passport",
           "pasaporte", "passeport", "reisepass", "license", "licence", "id", "uid", "login", "user")
+# Digits in one or more groups, and account numbers written in groups of four.
+NUMBER = (r"(?<![\p{L}0-9_.%+@/-])(?<!\+[0-9]{1,3}\x20)(?:[A-Z]{2}[0-9]{2}(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?"
+          r"|\(?[0-9](?:[\x20./()-]{0,2}[0-9]){6,29})(?![\p{L}0-9_@%-]|\.[\p{L}0-9_@])")
+NUMBER_FIELDS = (*FIELDS, "phone", "telephone", "tel", "mobile", "cell", "fax", "telefon", "handy", "mobil",
+                 "téléphone", "portable", "teléfono", "móvil", "kontonummer", "telefonnummer", "passnummer")
+# Social security numbers, phone numbers and grouped account numbers.
+_PERSONAL = (r"\A(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}"
+             r"|\(?0[1-9][0-9]{1,4}\)?[\x20/-]{1,2}[0-9][0-9\x20-]{4,}|[A-Z]{2}.*)\z")
+# Dates, spans of years and dotted versions.
+_HARMLESS = (r"\A(?:[0-9]{4}[./-][0-9]{1,2}[./-][0-9]{1,2}|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4}"
+             r"|(?:1[0-9]|20)[0-9]{2}[\x20/-]+(?:1[0-9]|20)[0-9]{2}|[0-9]+(?:\.[0-9]+){3,})\z")
 _CONTEXT = 24  # characters before a word that the labelers see
 
 
@@ -83,8 +97,8 @@ def pattern_spans(text: Column, kind: str) -> Column:
     return F.when(needs, spans).otherwise(F.array()).cast(f"array<{SPAN}>")
 
 
-def _candidates(text: Column) -> Column:
-    return F.when(text.rlike("[0-9]"), found(text, CANDIDATE)).otherwise(F.array().cast(
+def _candidates(text: Column, pattern: str = CANDIDATE) -> Column:
+    return F.when(text.rlike("[0-9]"), found(text, pattern)).otherwise(F.array().cast(
         "array<struct<start:int,end:int,value:string,before:string>>"))
 
 
@@ -102,6 +116,14 @@ def _signature(m: Column) -> Column:
                     F.when(digits * 2 >= size, "D").otherwise("d"))
 
 
+def _personal_number(m: Column) -> Column:
+    """Whether more speaks for a number than against it: its form (for, against or neither) and a
+    field name before it (for)."""
+    name = F.regexp_extract(F.lower(m["before"]), r"([\p{L}]+)(?:[^\p{L}]+(?:number|no|nr|num|nummer|número|numéro))?[^\p{L}]*\z", 1)
+    form = F.when(m["value"].rlike(_HARMLESS), -1).when(m["value"].rlike(_PERSONAL), 1).otherwise(0)
+    return form + F.when(name.isin(*NUMBER_FIELDS), 1).otherwise(0) > 0
+
+
 def estimate(counts: dict[str, int], labelers: int = 3, rounds: int = 50) -> dict[str, float]:
     """The probability that a candidate with a given signature is an identifier, by EM over two
     classes in which the labelers vote independently. Each labeler starts as right in four of five
@@ -170,14 +192,16 @@ def find_personal_data(docs: DataFrame, accepted: Iterable[str], text: str = "te
     rows = docs.withColumn("_t", _readable(F.col(text)))
     rows = rows.withColumn("_base", F.concat(*[pattern_spans(F.col("_t"), k) for k in KINDS[:4]]))
 
-    def new(m: Column) -> Column:
-        apart = ~F.exists("_base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
-        return _signature(m).isin(*accepted) & apart
+    def apart(m: Column) -> Column:
+        return ~F.exists("_base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
+
+    def spans(pattern: str, judge: Callable[[Column], Column]) -> Column:
+        return F.transform(F.filter(_candidates(F.col("_t"), pattern), lambda m: judge(m) & apart(m)), lambda m: F.struct(
+            m["start"].alias("start"), m["end"].alias("end"), F.lit(KINDS[4]).alias("kind"))).cast(f"array<{SPAN}>")
 
     rank = F.create_map(*[x for i, k in enumerate(KINDS) for x in (F.lit(k), F.lit(i))])
-    more = F.transform(F.filter(_candidates(F.col("_t")), new), lambda m: F.struct(
-        m["start"].alias("start"), m["end"].alias("end"), F.lit(KINDS[4]).alias("kind"))) if accepted else F.array()
-    every = F.concat("_base", more.cast(f"array<{SPAN}>"))
+    words = [spans(CANDIDATE, lambda m: _signature(m).isin(*accepted))] if accepted else []
+    every = F.concat("_base", *words, spans(NUMBER, _personal_number))
     keyed = F.transform(every, lambda s: F.struct(s["start"].alias("start"), rank[s["kind"]].alias("rank"),
                                                   s["end"].alias("end"), s["kind"].alias("kind")))
     return rows.withColumn(out, F.transform(F.sort_array(keyed), lambda s: F.struct(

@@ -302,6 +302,17 @@ def test_corpus_keeps_one_of_two_texts_four_fifths_alike(spark):
     assert sorted(r.doc_id for r in left.collect()) == [1, 3]
 
 
+def test_numbers_and_grouped_identifiers_are_masked(spark):
+    # All numbers are made up for the test.
+    hidden = ["ssn: 123-45-6789", "account 12345678", "Konto-Nr. 1234 5678", "passport number 123456789",
+              "pay to DE89 3704 0044 0532 0130 00", "call 555-123-4567", "Tel. (030) 1234567", "account 12345678 90th"]
+    plain = ["on 2024-01-15", "from 1914-1918", "id 2024-01-15", "about 10 000 000", "see 9807915762804490", "v 1.2.3.4567890"]
+    rows = personal_data.find_personal_data(frame(spark, [(x + " then.",) for x in hidden + plain], "text string"), [])
+    got = [r[0] for r in rows.select(personal_data.mask(F.col("text"), F.col("spans"))).collect()]
+    assert ["[identifier]" in x for x in got] == [True] * len(hidden) + [False] * len(plain), got
+    assert got[0] == "ssn: [identifier] then." and got[4] == "pay to [identifier] then."
+
+
 def test_queries_and_pipeline_on_odd_tables(spark, odd):
     import corpus_pipeline
     docs = spark.read.parquet(os.path.join(odd, "documents.parquet")).count()
