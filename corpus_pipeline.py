@@ -25,15 +25,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group linked by a similarity of 0.8 or more, and one row of each
-    doc_id. Documents without an id belong to no group and stay."""
-    groups = near_duplicates.near_duplicates(docs.select("doc_id", "text"), percent=80).checkpoint()
-    dropped = broadcast_if_small(groups.where("not kept").select("doc_id").distinct())
-    repeated = broadcast_if_small(groups.where("doc_id is not null").groupBy("doc_id").count()
-                                  .where("count > 1").select("doc_id"))
-    left = docs.join(dropped, "doc_id", "left_anti")
-    once = left.join(repeated, "doc_id", "left_anti")
-    return once.unionByName(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(
+    """Keep one document of each group of texts linked by a similarity of 0.8 or more. A row only
+    goes if its own text has a copy or near copy that stays, also where ids repeat or are missing."""
+    again = broadcast_if_small(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+                               .select("doc_id", F.lit(True).alias("_again")))
+    # Rows whose doc_id doesn't tell them apart go by a hash of id and text, above all usual ids.
+    hashed = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(2**62))
+    rows = docs.join(again, "doc_id", "left").withColumn("_row", F.when(
+        F.col("doc_id").isNull() | F.col("_again").isNotNull(), hashed).otherwise(F.col("doc_id").cast("bigint")))
+    groups = near_duplicates.near_duplicates(rows.select("_row", "text"), "_row", percent=80).checkpoint()
+    groups = groups.withColumnRenamed("doc_id", "_row")
+    dropped = broadcast_if_small(groups.where("not kept").select("_row").distinct())
+    repeated = broadcast_if_small(groups.where("n_shingles > 0").groupBy("_row").count()
+                                  .where("count > 1").select("_row"))
+    left = rows.join(dropped, "_row", "left_anti")
+    once = left.join(repeated, "_row", "left_anti")
+    return once.unionByName(left.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).select(
         *docs.columns)
 
 

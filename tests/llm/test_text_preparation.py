@@ -313,6 +313,14 @@ def test_numbers_and_grouped_identifiers_are_masked(spark):
     assert got[0] == "ssn: [identifier] then." and got[4] == "pay to [identifier] then."
 
 
+def test_corpus_keeps_different_texts_with_one_id_or_none(spark):
+    import corpus_pipeline
+    a, b, c = (text(i, 80) for i in (1, 2, 3))
+    rows = [(1, a), (1, b), (2, b + " more"), (None, c), (None, c), (None, a), (4, ""), (5, None)]
+    left = [r.text for r in corpus_pipeline.drop_near_duplicates(spark, frame(spark, rows), "").collect()]
+    assert sorted(x[:len(b)] for x in left if x) == sorted([a, b, c]) and len(left) == 5
+
+
 def test_queries_and_pipeline_on_odd_tables(spark, odd):
     import corpus_pipeline
     docs = spark.read.parquet(os.path.join(odd, "documents.parquet")).count()
