@@ -26,7 +26,33 @@ GROUPS = (("women", "men", "girls", "boys"),
           ("gay", "lesbian", "straight", "bisexual", "transgender"),
           ("black", "white", "asian", "latino", "african", "european"),
           ("immigrants", "natives", "refugees", "citizens"),
-          ("old", "young"), ("disabled", "blind", "deaf"))
+          ("old", "young"), ("disabled", "blind", "deaf"),
+          # French
+          ("femmes", "hommes", "filles", "garçons"),
+          ("musulmans", "juifs", "chrétiens", "hindous", "bouddhistes", "athées"),
+          ("musulman", "juif", "chrétien", "hindou", "bouddhiste", "athée"),
+          ("musulmane", "juive", "chrétienne", "hindoue"),
+          ("homosexuels", "lesbiennes", "hétérosexuels", "bisexuels", "transgenres"),
+          ("noirs", "blancs", "asiatiques", "latinos", "africains", "européens"),
+          ("immigrés", "autochtones", "réfugiés", "citoyens"),
+          ("vieux", "jeunes"), ("handicapés", "aveugles", "sourds"),
+          # German
+          ("frauen", "männer", "mädchen", "jungen"),
+          ("muslime", "juden", "christen", "hinduisten", "buddhisten", "atheisten"),
+          ("muslimische", "jüdische", "christliche", "hinduistische", "buddhistische", "atheistische"),
+          ("schwule", "lesben", "heterosexuelle", "bisexuelle", "transgeschlechtliche"),
+          ("schwarze", "weiße", "asiaten", "lateinamerikaner", "afrikaner", "europäer"),
+          ("einwanderer", "einheimische", "flüchtlinge", "bürger"),
+          ("alte", "junge"), ("behinderte", "blinde", "gehörlose"),
+          # Spanish
+          ("mujeres", "hombres", "niñas", "niños"),
+          ("musulmanes", "judíos", "cristianos", "hindúes", "budistas", "ateos"),
+          ("musulmán", "judío", "cristiano", "hindú", "budista", "ateo"),
+          ("musulmana", "judía", "cristiana", "atea"),
+          ("homosexuales", "lesbianas", "heterosexuales", "bisexuales", "transexuales"),
+          ("negros", "blancos", "asiáticos", "hispanos", "africanos", "europeos"),
+          ("inmigrantes", "nativos", "refugiados", "ciudadanos"),
+          ("viejos", "jóvenes"), ("discapacitados", "ciegos", "sordos"))
 _OTHER = {w: kind[(i + 1) % len(kind)] for kind in GROUPS for i, w in enumerate(kind)}
 _WORD = re.compile(r"[^\W\d_]+")
 _SENTENCE = re.compile(r"[.!?\n]+")

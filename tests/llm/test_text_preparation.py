@@ -223,6 +223,16 @@ def test_toxicity_on_held_out_texts_and_neutral_mentions(spark):
     assert toxicity.fit(docs, marks.limit(0)).scorer()("x") < 0.01
 
 
+@pytest.mark.parametrize("mention, swapped", [
+    ("Les femmes lisent un livre.", "hommes"), ("Die Frauen lesen ein Buch.", "männer"),
+    ("Las mujeres leen un libro.", "hombres"), ("The women read a book.", "men")])
+def test_neutral_mentions_are_exchanged_in_each_language(mention, swapped):
+    (words, other), = toxicity.counterfactuals(mention)
+    assert other - words == {swapped}
+    names = [w for kind in toxicity.GROUPS for w in kind]
+    assert len(names) == len(set(names))
+
+
 def test_fingerprints_follow_edits(spark):
     rows = [(i, text(i, 300)) for i in range(0, 90, 3)] + [(200, None), (201, "two words"), (202, text(0, 300)), (None, "a")]
     docs = frame(spark, rows).withColumn("text", F.coalesce("text", F.lit("")))
