@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (bpe, decontaminate, html_text, near_duplicates, personal_data, sharding, syncmers,
-                        toxicity, url_rules)
+from quarry.llm import (bpe, decontaminate, html_text, language_id, near_duplicates, personal_data, ranked_search,
+                        sharding, syncmers, token_alignment, toxicity, url_rules)
 from quarry.sources.files import read_table
 
 # (host, path prefix, verdict)
@@ -116,3 +116,30 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     exact = F.filter("spans", lambda s: s["kind"] != "identifier")
     return found.select("doc_id", *[number(k) for k in personal_data.KINDS[:4]],
                         F.sha2(listed(exact), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary correspond in every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    with open(os.path.join(vocabulary or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        pieces = f.read()
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
+    return (token_alignment.align_tokens(docs, load_vocabulary(vocabulary)[0], pieces, groups=digest)
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                    F.col("groups").alias("groups_sha256")))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    index = ranked_search.build_index(read_table(spark, folder, "documents"))
+    return ranked_search.search(index, read_table(spark, folder, "benchmark"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document. One document in three, by a checksum of its id, is held out: its
+    language isn't learned from, so the predictions for these documents show how good the model is."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language_id.fit(docs.where(~held_out))
+    return language_id.predict(docs.select("doc_id", "text"), model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
