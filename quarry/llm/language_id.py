@@ -122,22 +122,32 @@ def _add_sequences(word: str, n: int, into: Counter) -> None:
             into[x] += n
 
 
-def _table(counts: DataFrame, languages: list[str], totals: dict, most: int) -> tuple[dict[str, int], np.ndarray]:
-    """The ``most`` most frequent items with their log frequencies. ``totals`` are the numbers of items in
-    each language, by length for sequences."""
-    per_item = counts.groupBy("item").agg(F.sum("n").alias("all"), F.map_from_entries(
-        F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
-    rows = per_item.orderBy(F.desc("all"), "item").limit(most).select("item", "by_lang").collect()
-    column = {x: i for i, x in enumerate(languages)}
-    values = np.full((len(rows), len(languages)), 0.5, dtype=np.float32)
-    for i, row in enumerate(rows):
-        for lang, n in row.by_lang.items():
-            values[i, column[lang]] += n
-    sums = np.array([[totals.get((x, len(row.item)), totals.get((x, None), 0)) for x in languages] for row in rows])
-    return {row.item: i for i, row in enumerate(rows)}, np.log(values / (sums.reshape(values.shape) + 1))
-
-
-def fit(docs: DataFrame, lang: str = "lang", text: str = "text", most_numbers: int = 1_600_000) -> LanguageModel:
+def _table(counts: DataFrame, languages: list[str], most: int, by_length: bool) -> tuple[dict[str, int], np.ndarray]:
+    """The most frequent items, ``most`` at most, with their log frequencies among all items of a language,
+    or among those of equal length."""
+    length = F.char_length("item") if by_length else F.lit(0)
+    totals = {(r[0], r[1]): r[2] for r in counts.groupBy("lang", length).agg(F.sum("n")).collect()}
+    level = F.floor(16 * F.log2("all")).alias("level")
+    items = counts.groupBy("item").agg(F.sum("n").alias("all"), F.map_from_entries(
+        F.collect_list(F.struct("lang", "n"))).alias("by_lang")).select("item", level, "by_lang")
+    # Items of one level stay or go together, so no task has to rank them.
+    room, lowest = most, None
+    for row in sorted(items.groupBy("level").count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        lowest = row["level"]
+    if lowest is None:
+        return {}, np.empty((0, len(languages)), dtype=np.float32)
+    by_language = F.transform(F.array(*map(F.lit, languages)), lambda x: F.coalesce(F.col("by_lang")[x], F.lit(0)))
+    kept = items.where(F.col("level") >= lowest).select("item", by_language.alias("n")).toArrow().combine_chunks()
+    names = kept["item"].to_pylist()
+    values = pa.compute.list_flatten(kept["n"]).to_numpy().reshape(len(names), -1)
+    whole = np.array([[totals.get((x, len(n) * by_length), 0) for x in languages] for n in names])
+    return {x: i for i, x in enumerate(names)}, np.log((values + 0.5) / (whole + 1)).astype(np.float32)
+
+
+def fit(docs: DataFrame, lang: str = "lang", text: str = "text", most_numbers: int = 400_000) -> LanguageModel:
     """Learn from texts with a known language.
 
     Counts cover every row whose language isn't NULL; repeated rows count as often as they occur, and texts
@@ -152,12 +162,9 @@ def fit(docs: DataFrame, lang: str = "lang", text: str = "text", most_numbers: i
     words = _counted(rows.where("item is not null"), _add_words).checkpoint()
     grams = _counted(words, _add_sequences).checkpoint()
     most = most_numbers // (2 * max(1, len(languages)))
-    word_totals = {(r["lang"], None): r[1] for r in words.groupBy("lang").agg(F.sum("n")).collect()}
-    gram_totals = {(r["lang"], r["order"]): r[2] for r in grams.groupBy(
-        "lang", F.char_length("item").alias("order")).agg(F.sum("n")).collect()}
     prior = np.log([shares[x] / sum(shares.values()) for x in languages]) if languages else np.empty(0)
-    return LanguageModel(languages, prior, *_table(words, languages, word_totals, most),
-                         *_table(grams, languages, gram_totals, most // 2))
+    return LanguageModel(languages, prior, *_table(words, languages, most, by_length=False),
+                         *_table(grams, languages, most // 2, by_length=True))
 
 
 def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -25,7 +25,7 @@ def labelled(spark):
     return spark.createDataFrame(rows, "doc_id int, lang string, text string")
 
 
-@pytest.mark.parametrize("most_numbers", [1_600_000, 1600])
+@pytest.mark.parametrize("most_numbers", [400_000, 1600])
 def test_languages_of_unseen_texts(spark, labelled, most_numbers):
     model = language_id.fit(labelled, most_numbers=most_numbers)
     assert model.languages == sorted(SYLLABLES) and len(model.words) * 2 * len(SYLLABLES) <= most_numbers
