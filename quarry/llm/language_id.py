@@ -125,7 +125,7 @@ def _add_sequences(word: str, n: int, into: Counter) -> None:
 def _table(counts: DataFrame, languages: list[str], most: int, by_length: bool) -> tuple[dict[str, int], np.ndarray]:
     """The most frequent items, ``most`` at most, with their log frequencies among all items of a language,
     or among those of equal length."""
-    length = F.char_length("item") if by_length else F.lit(0)
+    length = F.char_length("item") * int(by_length)
     totals = {(r[0], r[1]): r[2] for r in counts.groupBy("lang", length).agg(F.sum("n")).collect()}
     level = F.floor(16 * F.log2("all")).alias("level")
     items = counts.groupBy("item").agg(F.sum("n").alias("all"), F.map_from_entries(
