@@ -23,11 +23,12 @@ def ratio_half_up(numerator: Column | str, denominator: Column | str, decimals:
     a = _col(numerator).cast("bigint")
     b = _col(denominator).cast("bigint")
     scale = 10 ** decimals
-    q = (F.lit(2 * scale) * F.abs(a) + F.abs(b)).cast("decimal(38,0)") / (
-        F.lit(2) * F.abs(b)).cast("decimal(38,0)")
+    halves = (F.lit(2 * scale).cast("decimal(38,0)") * F.abs(a) + F.abs(b)).cast("decimal(38,0)")
+    whole = F.nullif(F.lit(2) * F.abs(b), F.lit(0)).cast("decimal(38,0)")
+    # A quotient of decimals is itself rounded, so only a multiple of the divisor may be divided.
+    q = ((halves - halves % whole) / whole).cast("bigint")
     sign = F.when((a < 0) != (b < 0), F.lit(-1)).otherwise(F.lit(1))
-    return F.when(b == 0, F.lit(None).cast("double")).otherwise(
-        (sign * F.floor(q)).cast("double") / F.lit(float(scale)))
+    return (sign * q).cast("double") / F.lit(float(scale))
 
 
 def mean_half_up(total: Column | str, count: Column | str) -> Column:
