@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import events as ops
-from quarry.session import scratch_path
+from quarry.operators import visits
+from quarry.session import ensure_checkpoint_dir, scratch_path
 from quarry.sources.files import read_table
 
 _KEYS = ("file_name", "line_no")
@@ -48,6 +49,22 @@ def impression_visitors_approx(spark: SparkSession, folder: str) -> DataFrame:
     return ops.visitors_per_sku(_events(spark, folder))
 
 
+def _delivered_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed events, where lines with equal text are one event that was delivered again."""
+    return ops.decoded_events(_lines(spark, folder).select("value").distinct())
+
+
+def visitor_sessions(spark: SparkSession, folder: str, gap_ms: int = 30 * 60 * 1000) -> DataFrame:
+    """Visits of identified visitors, separated by ``gap_ms`` without an event, with purchases."""
+    return visits.visitor_sessions(_delivered_once(spark, folder), gap_ms)
+
+
+def product_conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitors per product who viewed it, then put it in the cart, then bought it."""
+    ensure_checkpoint_dir(spark)
+    return visits.conversion_funnel(_delivered_once(spark, folder).checkpoint())
+
+
 _DECODE_SQL = """
   obj AS (
     SELECT file_name, line_no, j, coalesce(json_type(j) = 'OBJECT', false)
@@ -83,3 +100,36 @@ SELECT s.sku, a.action,
        (SELECT count(*) FROM kept k WHERE k.sku = s.sku AND k.action = a.action) AS n
 FROM (SELECT DISTINCT sku FROM kept) s, (SELECT DISTINCT action FROM kept) a
 """
+
+VISITOR_SESSIONS_SQL = f"""
+WITH once AS (SELECT min(file_name) AS file_name, min(line_no) AS line_no, value FROM impressions GROUP BY value),
+  {_DECODE_SQL.replace("FROM impressions", "FROM once")},
+  seen AS (SELECT cid, timestamp_ms AS t, lower(action) = 'purchase' AS bought FROM ev
+           WHERE timestamp_ms IS NOT NULL AND cid <> 'anonymous'),
+  cut AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY cid ORDER BY t) > 1800000, true)::INT AS new FROM seen),
+  numbered AS (SELECT *, sum(new) OVER (PARTITION BY cid ORDER BY t) AS visit FROM cut)
+SELECT cid, make_timestamp(min(t) * 1000) AS session_start, make_timestamp(max(t) * 1000) AS session_end,
+       count(*) AS n_events, count(*) FILTER (WHERE bought) AS n_purchases
+FROM numbered GROUP BY cid, visit
+"""
+
+PRODUCT_CONVERSION_FUNNEL_SQL = f"""
+WITH once AS (SELECT min(file_name) AS file_name, min(line_no) AS line_no, value FROM impressions GROUP BY value),
+  {_DECODE_SQL.replace("FROM impressions", "FROM once")},
+  seen AS (SELECT cid, upper(sku) AS sku, lower(action) AS action, timestamp_ms AS t FROM ev
+           WHERE timestamp_ms IS NOT NULL AND cid <> 'anonymous' AND sku IS NOT NULL AND action IS NOT NULL),
+  viewed AS (SELECT cid, sku, min(t) AS t FROM seen WHERE action = 'view' GROUP BY cid, sku),
+  carted AS (SELECT s.cid, s.sku, min(s.t) AS t FROM seen s JOIN viewed v USING (cid, sku)
+             WHERE s.action = 'add_cart' AND s.t >= v.t GROUP BY s.cid, s.sku),
+  bought AS (SELECT s.cid, s.sku, min(s.t) AS t FROM seen s JOIN carted c USING (cid, sku)
+             WHERE s.action = 'purchase' AND s.t >= c.t GROUP BY s.cid, s.sku)
+SELECT v.sku, count(*) AS n_viewed, count(c.t) AS n_carted, count(b.t) AS n_purchased
+FROM viewed v LEFT JOIN carted c USING (cid, sku) LEFT JOIN bought b USING (cid, sku) GROUP BY v.sku
+"""
+
+HOURLY_EVENTS_SQL = f"""
+WITH once AS (SELECT min(file_name) AS file_name, min(line_no) AS line_no, value FROM impressions GROUP BY value),
+  {_DECODE_SQL.replace("FROM impressions", "FROM once")}
+SELECT make_timestamp((timestamp_ms - timestamp_ms % 3600000) * 1000) AS hour_start, action, count(*) AS n
+FROM ev WHERE timestamp_ms IS NOT NULL AND action IS NOT NULL GROUP BY 1, 2
+"""

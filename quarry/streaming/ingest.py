@@ -58,16 +58,10 @@ def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.schema("value string, ingest_ts timestamp").json(sink)
 
 
-def count_actions(spark: SparkSession, spool: str, table: str, checkpoint: str,
-                  max_files_per_trigger: int | None = None, every: str | None = None):
-    """Keeps the running count of decoded events per action over everything that arrived in
-    ``spool``. The counts are state in the checkpoint. After every batch the whole current
-    result is written to a new folder under ``table`` named for the batch (and a fresh attempt
-    id) together with its number of rows, so nothing is ever overwritten; ``read_counts`` reads
-    the newest complete folder, and a replayed batch only adds another copy of the same counts."""
-    events = decoded_events(stream_spool_directory(spark, spool, max_files_per_trigger))
-    counts = action_counts(events)
-
+def _publish_to(table: str):
+    """A sink for running results. After every batch the whole current result goes to a new folder under
+    ``table``, named for the batch and a fresh attempt id, together with its number of rows, so nothing is ever
+    overwritten; a replayed batch only adds another copy of the same result."""
     def publish(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex[:12]
         counted = batch.persist()
@@ -77,23 +71,55 @@ def count_actions(spark: SparkSession, spool: str, table: str, checkpoint: str,
         finally:
             counted.unpersist()
 
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, every)
+    return publish
+
+
+def _keep_counting(counts: DataFrame, table: str, checkpoint: str, every: str | None):
+    return _run(counts.writeStream.outputMode("complete").foreachBatch(_publish_to(table))
+                .option("checkpointLocation", checkpoint), every)
+
+
+def count_actions(spark: SparkSession, spool: str, table: str, checkpoint: str,
+                  max_files_per_trigger: int | None = None, every: str | None = None):
+    """Keeps the running count of decoded events per action over everything that arrived in
+    ``spool``. The counts are state in the checkpoint; ``read_counts`` reads them from ``table``."""
+    events = decoded_events(stream_spool_directory(spark, spool, max_files_per_trigger))
+    return _keep_counting(action_counts(events), table, checkpoint, every)
+
+
+HOURLY_COUNTS = "hour_start timestamp, action string, n bigint"
+
+
+def count_hours(spark: SparkSession, spool: str, table: str, checkpoint: str,
+                max_files_per_trigger: int | None = None, every: str | None = None):
+    """Keeps the number of events per UTC hour in which they happened and per action as written.
+
+    An event counts in its own hour however late it arrives. A line that was delivered before, in any file or
+    batch, is recognised by its digest, which stays in the checkpoint's state: 32 bytes for each event. That
+    state has no time limit and outgrows memory on a long stream, so set
+    ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider there. ``read_counts`` with
+    ``HOURLY_COUNTS`` reads the result."""
+    lines = stream_spool_directory(spark, spool, max_files_per_trigger)
+    lines = lines.select("value", F.unhex(F.sha2("value", 256)).alias("line"))
+    events = decoded_events(lines, keep=("line",)).where("timestamp_ms is not null and action is not null")
+    hour = F.timestamp_millis(F.col("timestamp_ms") - F.pmod("timestamp_ms", F.lit(3_600_000)))
+    counts = (events.select("line", hour.alias("hour_start"), "action").dropDuplicates(["line"])
+              .groupBy("hour_start", "action").agg(F.count("*").alias("n")))
+    return _keep_counting(counts, table, checkpoint, every)
 
 
-def read_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The running counts last published by ``count_actions``: the rows of the newest
-    complete batch folder. Batch folders appear as a ``batch`` column; one whose write broke off
-    holds fewer rows than it says, or none, and is never picked."""
+def read_counts(spark: SparkSession, table: str, schema: str = "action string, n bigint") -> DataFrame:
+    """The running counts last published: the rows of the newest complete batch folder. Batch folders
+    appear as a ``batch`` column; one whose write broke off holds fewer rows than it says, or none, and is
+    never picked."""
     from pyspark.errors import AnalysisException
 
     try:
-        published = spark.read.schema("action string, n bigint, rows bigint, batch string").parquet(table)
+        published = spark.read.schema(f"{schema}, rows bigint, batch string").parquet(table)
         latest = (published.groupBy("batch").agg(F.count("*").alias("held"), F.max("rows").alias("rows"))
                   .where("held = rows").agg(F.max("batch")).first()[0])
     except AnalysisException:
         latest = None
     if latest is None:
-        return spark.createDataFrame([], "action string, n bigint")
-    return published.where(F.col("batch") == latest).select("action", "n")
+        return spark.createDataFrame([], schema)
+    return published.where(F.col("batch") == latest).drop("rows", "batch")
