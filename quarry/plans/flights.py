@@ -37,6 +37,8 @@ FLIGHTS_SCHEMA = StructType([
 ])
 AIRLINES_SCHEMA = StructType([StructField("code", IntegerType()),
                               StructField("description", StringType())])
+LOOKUP_SCHEMA = StructType([StructField("code", StringType()), StructField("description", StringType())])
+CANCELLATION_REASONS = [("A", "Carrier"), ("B", "Weather"), ("C", "National Air System"), ("D", "Security")]
 
 
 def _flights(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,14 +49,18 @@ def _typed(spark: SparkSession, folder: str, table: str, schema: StructType) ->
     return read_table(spark, folder, table).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def _flight_table(spark: SparkSession, table: str, schema: StructType) -> str:
+    """The name of a table of the flight database, which is created if absent."""
+    app = spark.sparkContext.applicationId
+    location = shared_path(spark, f"warehouse-{app}/{FLIGHT_DATABASE}.db/{table}")
+    return catalog.create_table(spark, FLIGHT_DATABASE, table, schema, location)
+
+
 def _load_flight_tables(spark: SparkSession, folder: str) -> None:
     """Create the flight database and its typed tables if absent, then replace their contents
     from the input folder."""
-    app = spark.sparkContext.applicationId
     for table, schema in (("flights", FLIGHTS_SCHEMA), ("airlines", AIRLINES_SCHEMA)):
-        location = shared_path(spark, f"warehouse-{app}/{FLIGHT_DATABASE}.db/{table}")
-        name = catalog.create_table(spark, FLIGHT_DATABASE, table, schema, location)
-        catalog.load_overwrite(_typed(spark, folder, table, schema), name)
+        catalog.load_overwrite(_typed(spark, folder, table, schema), _flight_table(spark, table, schema))
 
 
 def flight_tables_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,12 +70,54 @@ def flight_tables_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def airline_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The headline report (see ``operators.flights``) over the folder's own flights and airlines,
-    typed as in the flight database; no table is copied for it, and none that others may load."""
+    """The headline report (see ``operators.flights``) over the folder's own flights and airlines, typed
+    as in the flight database. The database's tables are created if absent, but not loaded: the report reads
+    the folder, and leaves alone what others may have loaded."""
+    for table, schema in (("flights", FLIGHTS_SCHEMA), ("airlines", AIRLINES_SCHEMA)):
+        _flight_table(spark, table, schema)
     return ops.airline_report(_typed(spark, folder, "flights", FLIGHTS_SCHEMA),
                               _typed(spark, folder, "airlines", AIRLINES_SCHEMA))
 
 
+def load_lookup_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Create and load the flight database's tables ``carriers`` and ``cancellation_reasons``. Carriers come
+    from the airline descriptions ("Name: XX"); of equal codes the one with the lowest airline code stays."""
+    named = F.regexp_extract("description", r"(?s)\A(.*): ([^ ]*)", 1)
+    code = F.regexp_extract("description", r"(?s)\A(.*): ([^ ]*)", 2)
+    carriers = (read_table(spark, folder, "airlines").where(F.col("description").contains(": "))
+                .groupBy(code.alias("carrier")).agg(F.min_by(named, "code").alias("description")))
+    reasons = spark.createDataFrame(CANCELLATION_REASONS, LOOKUP_SCHEMA)
+    return tuple(catalog.load_overwrite(rows, _flight_table(spark, table, LOOKUP_SCHEMA))
+                 for table, rows in (("carriers", carriers), ("cancellation_reasons", reasons)))
+
+
+def cancellation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each carrier cancels flights, with names from the database's two lookup tables."""
+    return ops.cancellations(_flights(spark, folder), *load_lookup_tables(spark, folder))
+
+
+def delay_cause_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which causes make each airline late, month by month."""
+    return ops.delay_causes(_flights(spark, folder))
+
+
+def late_arrival_model(spark: SparkSession, folder: str, test_from: str = "2014-10-01") -> DataFrame:
+    """How well late arrivals are predicted at departure: the model learns from flights before ``test_from``
+    and is tested on the others. ``brier`` is the mean squared error of its chances, and ``base_brier`` that of
+    the share of late flights among those learned from; both are NULL where either side has no flights."""
+    used = _flights(spark, folder).where("depart_delta is not null and arrive_delay is not null")
+    train, test = used.where(F.col("flight_date") < test_from), used.where(F.col("flight_date") >= test_from)
+    n_train, n_late = train.agg(F.count("*"), F.count_if(F.col("arrive_delay") >= 15)).first()
+    if n_train:
+        scored = ops.late_arrival_chance(ops.late_arrival_model(train), test)
+    else:
+        scored = test.select((F.col("arrive_delay") >= 15).cast("double").alias("late"), F.lit(None).cast("double").alias("chance"))
+    share = F.lit(n_late / n_train if n_train else None).cast("double")
+    return scored.agg(
+        F.lit(n_train).cast("bigint").alias("n_train"), F.count("*").alias("n_test"), F.count_if(F.col("late") == 1).alias("n_late"),
+        F.avg((F.col("chance") - F.col("late")) ** 2).alias("brier"), F.avg((share - F.col("late")) ** 2).alias("base_brier"))
+
+
 def airline_flight_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Flights per airline, busiest first."""
     return ops.airline_flight_counts(_flights(spark, folder))
@@ -237,3 +285,29 @@ WHERE depart_delta IS NOT NULL AND abs(depart_delta) >= 2
   AND NOT EXISTS (SELECT 1 FROM range(2, CAST(floor(sqrt(abs(depart_delta))) AS BIGINT) + 1) r(d)
                   WHERE abs(depart_delta) % d = 0)
 """
+
+DELAY_CAUSE_REPORT_SQL = """
+WITH minutes AS (
+  UNPIVOT (SELECT airline_code, year(flight_date)::INT AS year, month(flight_date)::INT AS month,
+                  greatest(coalesce(carrier_delay, 0), 0) AS carrier, greatest(coalesce(weather_delay, 0), 0) AS weather,
+                  greatest(coalesce(nas_delay, 0), 0) AS nas, greatest(coalesce(security_delay, 0), 0) AS security,
+                  greatest(coalesce(late_aircraft_delay, 0), 0) AS late_aircraft FROM flights)
+  ON carrier, weather, nas, security, late_aircraft INTO NAME cause VALUE m),
+  sums AS (SELECT airline_code, year, month, cause, count(*) FILTER (WHERE m > 0) AS n_flights, sum(m)::BIGINT AS minutes
+           FROM minutes GROUP BY ALL)
+SELECT *, minutes / nullif(sum(minutes) OVER (PARTITION BY airline_code, year, month), 0) AS share FROM sums
+"""
+
+CANCELLATION_REPORT_SQL = """
+WITH carriers AS (
+  SELECT code, arg_min(description, n) AS description
+  FROM (SELECT regexp_extract(description, '(?s)^(.*): ([^ ]*)', 2) AS code, code AS n,
+               regexp_extract(description, '(?s)^(.*): ([^ ]*)', 1) AS description
+        FROM airlines WHERE contains(description, ': ')) a
+  GROUP BY code),
+  reasons AS (FROM (VALUES ('A', 'Carrier'), ('B', 'Weather'), ('C', 'National Air System'), ('D', 'Security')) r(code, description)),
+  counted AS (SELECT carrier_code, cancellation_code, count(*) AS n_cancelled FROM flights WHERE is_cancelled GROUP BY ALL)
+SELECT carrier_code, cancellation_code, c.description AS carrier, r.description AS reason, n_cancelled,
+       n_cancelled / sum(n_cancelled) OVER (PARTITION BY carrier_code) AS share
+FROM counted LEFT JOIN carriers c ON c.code = carrier_code LEFT JOIN reasons r ON r.code = cancellation_code
+"""

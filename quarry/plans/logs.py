@@ -49,6 +49,11 @@ def top_requested_paths(spark: SparkSession, folder: str, k: int = 20) -> DataFr
     return ops.top_paths(access_log.parse_access_log(_lines(spark, folder), keep_value=False), k)
 
 
+def hourly_traffic_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, distinct hosts, server errors and bytes per UTC hour."""
+    return ops.hourly_traffic(access_log.parse_access_log(_lines(spark, folder), keep_value=False))
+
+
 _P = MARKED_ACCESS_LOG_PATTERN
 
 
@@ -97,3 +102,16 @@ SELECT split_part(string_split(r, ' ')[2], '?', 1) AS path, count(*) AS n
 FROM bare WHERE len(string_split(r, ' ')) = 3
 GROUP BY path ORDER BY n DESC, path LIMIT 20
 """
+
+HOURLY_TRAFFIC_REPORT_SQL = f"""
+WITH {_PARSED_SQL},
+  timed AS (
+    SELECT *, TRY_CAST(CASE WHEN regexp_full_match(
+                 time, '\\[[0-9]{{2}}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{{4}}(:[0-9]{{2}}){{3}} [+-][0-9]{{4}}\\]')
+               THEN try_strptime(time, '[%d/%b/%Y:%H:%M:%S %z]') END AS TIMESTAMPTZ) AS instant
+    FROM parsed WHERE m)
+SELECT make_timestamp((epoch_us(instant) // 3600000000) * 3600000000) AS hour_start, count(*) AS n_requests,
+       count(DISTINCT host) AS n_hosts, count(*) FILTER (WHERE regexp_full_match(status, '5[0-9][0-9]')) AS n_errors,
+       sum(coalesce(TRY_CAST(size AS BIGINT), 0))::BIGINT AS bytes
+FROM timed WHERE instant IS NOT NULL GROUP BY 1
+"""

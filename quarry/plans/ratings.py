@@ -139,6 +139,14 @@ def als_training_error(spark: SparkSession, folder: str) -> DataFrame:
     return ops.training_error(model, public)
 
 
+def similar_movies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For every movie, the k movies rated most alike by the same users."""
+    alike = ops.similar_items(ops.latest_ratings(_public(_ratings(spark, folder))), k)
+    titles = read_table(spark, folder, "movies").select(F.col("movie_id").alias("similar_id"), F.col("title").alias("similar_title"))
+    return alike.join(titles, "similar_id", "left").select(
+        "movie_id", "rank", "similar_id", "similar_title", "similarity", "n_users")
+
+
 COHORT_MOVIE_RATINGS_SQL = """
 SELECT r.movie_id, m.title, avg(r.rating) AS avg_rating, count(*) AS n
 FROM ratings r JOIN movies m ON m.movie_id = r.movie_id
@@ -159,3 +167,17 @@ FROM ratings WHERE user_id <> 0
 UNION ALL
 SELECT user_id, movie_id, rating, rated_at, 'training' FROM ratings WHERE user_id = 0 AND rating > 0
 """
+
+SIMILAR_MOVIES_SQL = """
+WITH counted AS (
+  SELECT user_id, movie_id, arg_max(rating, (rated_at, rating)) AS r FROM ratings
+  WHERE user_id <> 0 AND rating > 0 GROUP BY user_id, movie_id),
+  norms AS (SELECT movie_id, sqrt(sum(r * r)) AS norm FROM counted GROUP BY movie_id),
+  pairs AS (SELECT a.movie_id, b.movie_id AS similar_id, sum(a.r * b.r) AS dot, count(*) AS n_users
+            FROM counted a JOIN counted b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY 1, 2),
+  scored AS (SELECT p.movie_id, similar_id, round(dot / (n.norm * s.norm), 6) AS similarity, n_users
+             FROM pairs p JOIN norms n ON n.movie_id = p.movie_id JOIN norms s ON s.movie_id = similar_id)
+SELECT s.movie_id, CAST(row_number() OVER w AS INTEGER) AS rank, similar_id, m.title AS similar_title, similarity, n_users
+FROM scored s LEFT JOIN movies m ON m.movie_id = similar_id
+WINDOW w AS (PARTITION BY s.movie_id ORDER BY similarity DESC, similar_id) QUALIFY rank <= 10
+"""

@@ -64,15 +64,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path under the shared checkpoint folder for one job's output."""
-    root = ensure_checkpoint_dir(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, "quarry", f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(ensure_checkpoint_dir(spark), "quarry", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def shared_path(spark: SparkSession, name: str) -> str:
     """A stable folder path under the shared checkpoint folder, reused across runs."""
-    root = ensure_checkpoint_dir(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, "quarry", name)
+    return os.path.join(ensure_checkpoint_dir(spark), "quarry", name)

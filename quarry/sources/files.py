@@ -51,11 +51,11 @@ def scan_delimited(spark: SparkSession, path: str, schema: StructType | str, sep
 
 
 def scan_with_header(spark: SparkSession, path: str, schema: StructType | str,
-                     sep: str = ",", quote: str = "") -> DataFrame:
+                     sep: str = ",", quote: str = "", null: str = "\\N") -> DataFrame:
     """Typed text table whose first line is a header; fields are bound by position, and
-    ``\\N`` reads as NULL. Without ``quote``, quotation marks are ordinary characters."""
+    ``null`` reads as NULL. Without ``quote``, quotation marks are ordinary characters."""
     return (spark.read.schema(schema).option("sep", sep).option("header", True)
-            .option("enforceSchema", True).option("quote", quote).option("escape", quote or "\\").option("nullValue", "\\N")
+            .option("enforceSchema", True).option("quote", quote).option("escape", quote or "\\").option("nullValue", null)
             .option("multiLine", bool(quote)).option("mode", "PERMISSIVE").csv(path))
 
 

@@ -23,6 +23,8 @@ QUERIES = [
     ("airport_delay_stats", plan.AIRPORT_DELAY_STATS_SQL),
     ("airport_flights_per_day", plan.AIRPORT_FLIGHTS_PER_DAY_SQL),
     ("flights_with_prime_delay", plan.FLIGHTS_WITH_PRIME_DELAY_SQL),
+    ("delay_cause_report", plan.DELAY_CAUSE_REPORT_SQL),
+    ("cancellation_report", plan.CANCELLATION_REPORT_SQL),
     ("flight_tables_load", plan.FLIGHT_TABLES_LOAD_SQL),
     ("airport_delay_stats_legacy", plan.AIRPORT_DELAY_STATS_LEGACY_SQL),
 ]
@@ -95,3 +97,28 @@ def test_loading_twice_replaces_contents(spark, small):
     plan.flight_tables_load(spark, small)
     n = spark.read.parquet(f"{small}/flights.parquet").count()
     assert spark.table("flight_data.flights").count() == n
+
+
+def test_late_arrivals_are_predicted_better_than_by_their_share(spark, small):
+    (row,) = plan.late_arrival_model(spark, small).collect()
+    flights = spark.read.parquet(f"{small}/flights.parquet").where("depart_delta is not null and arrive_delay is not null")
+    test = flights.where("flight_date >= '2014-10-01'")
+    assert (row.n_train + row.n_test, row.n_test) == (flights.count(), test.count())
+    assert row.n_late == test.where("arrive_delay >= 15").count() and 0 < row.brier < row.base_brier
+
+
+def test_late_arrival_model_scores_unseen_airports_and_empty_sides(spark, small):
+    flights = spark.read.parquet(f"{small}/flights.parquet").where("depart_delta is not null and arrive_delay is not null")
+    model = ops.late_arrival_model(flights)
+    new = flights.limit(5).withColumn("origin", F.lit("unseen")).withColumn("airline_code", F.lit(-1))
+    assert all(0 <= r.chance <= 1 for r in ops.late_arrival_chance(model, new).collect())
+    for since, sides in (("1900-01-01", (0, flights.count())), ("2100-01-01", (flights.count(), 0))):
+        (row,) = plan.late_arrival_model(spark, small, since).collect()
+        assert ((row.n_train, row.n_test), row.brier, row.base_brier) == (sides, None, None)
+
+
+def test_lookup_tables_are_replaced_on_every_run(spark, odd):
+    first = [sorted(map(tuple, t.collect())) for t in plan.load_lookup_tables(spark, odd)]
+    assert first == [sorted(map(tuple, t.collect())) for t in plan.load_lookup_tables(spark, odd)]
+    assert first[1] == plan.CANCELLATION_REASONS and len(first[0]) > 10
+    assert {"carriers", "cancellation_reasons"} <= {t.name for t in spark.catalog.listTables(plan.FLIGHT_DATABASE)}

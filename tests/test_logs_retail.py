@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows
+from quarry.operators import logs as log_ops
 from quarry.operators import retail as retail_ops
 from quarry.plans import logs, retail
 from quarry.sources.access_log import format_access_log, parse_access_log
@@ -14,6 +15,7 @@ QUERIES = [
     (logs, "format_access_log", logs.FORMAT_ACCESS_LOG_SQL),
     (logs, "access_status_counts", logs.ACCESS_STATUS_COUNTS_SQL),
     (logs, "top_requested_paths", logs.TOP_REQUESTED_PATHS_SQL),
+    (logs, "hourly_traffic_report", logs.HOURLY_TRAFFIC_REPORT_SQL),
     (retail, "purchase_csv_load", retail.PURCHASE_CSV_LOAD_SQL),
     (retail, "monthly_orders", retail.MONTHLY_ORDERS_SQL),
     (retail, "product_order_count", retail.PRODUCT_ORDER_COUNT_SQL),
@@ -93,3 +95,14 @@ def test_log_table_is_filled_and_replaced(spark, small, odd):
     table = spark.table("log_data.apache_log")
     assert table.columns == list(logs.FIELDS) and table.exceptAll(again.drop("value")).count() == 0
     assert table.count() == again.count() and first.count() == rows  # the first result stays
+
+
+def test_log_times_apply_their_offset(spark):
+    # Made-up times for the test, most of them deliberately wrong.
+    times = ["[31/Dec/2013:23:10:00 -0800]", "[01/Jan/2014:07:10:00 +0000]", "[01/Jan/2014:12:40:00 +0530]",
+             "[30/Feb/2014:00:00:00 +0000]", "[01/jan/2014:00:00:00 +0000]", "[1/Jan/2014:00:00:00 +0000]",
+             "[01/Jan/2014:24:00:00 +0000]", "[01/Jan/2014:00:00:60 +0000]", "-", None]
+    lines = _log(spark, [f'{h} - - {t} "GET / HTTP/1.0" {s} {b}' for t, h, s, b in zip(
+        times, "aabcdefghi", (200, 503, 500, *[200] * 7), (1, "-", 5, *[9] * 7))])
+    (row,) = log_ops.hourly_traffic(parse_access_log(lines)).collect()
+    assert (row.hour_start.isoformat(), *row[1:]) == ("2014-01-01T07:00:00", 3, 2, 2, 6)
