@@ -43,6 +43,10 @@ def least_shared(similarity: float, n: int) -> int:
     return math.ceil(similarity * n - 1e-9) if n <= similarity * SKETCH else max(1, bound)
 
 
+def set_digest(shingles: np.ndarray) -> bytes | None:
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
+
+
 def sketch_texts(docs: DataFrame, doc_id: str, text: str, words: int) -> DataFrame:
     """doc_id, n_shingles, set_key (digest of the shingle set; NULL when empty) and sketch."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -50,8 +54,7 @@ def sketch_texts(docs: DataFrame, doc_id: str, text: str, words: int) -> DataFra
             out = []
             for x in batch["text"]:
                 s = shingle_set(x, words)
-                key = hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None
-                out.append((len(s), key, s[:SKETCH].view(np.int64)))
+                out.append((len(s), set_digest(s), s[:SKETCH].view(np.int64)))
             n, key, sketch = zip(*out) if out else ((), (), ())
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": n, "set_key": key,
                                 "sketch": sketch})
@@ -164,18 +167,30 @@ def _groups(similar: np.ndarray) -> np.ndarray:
     return group
 
 
+def _placed(members: DataFrame, block_shingles: int) -> DataFrame:
+    """The members with the ``block`` of their family that they fall into, in the order of their sizes.
+
+    Only sizes are put in order, one row for each size in a family; members of equal size are spread over
+    the room that they take together by a hash, so no task handles a whole family."""
+    room = F.col("n_shingles") + 400
+    order = Window.partitionBy("family").orderBy("n_shingles").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (members.groupBy("family", "n_shingles").agg(F.count("*").alias("held"))
+             .withColumn("start", F.coalesce(F.sum(room * F.col("held")).over(order), F.lit(0))))
+    place = F.col("start") + F.pmod(F.xxhash64("rep"), F.col("held")) * room
+    return (members.join(broadcast_if_small(sizes), ["family", "n_shingles"])
+            .withColumn("block", F.floor(place / block_shingles).cast("int")).drop("held", "start"))
+
+
 def confirm(members: DataFrame, texts: DataFrame, percent: int, words: int,
             block_shingles: int = 400_000) -> DataFrame:
-    """Links (a, b) between the members (rep, family, n_shingles) of each family whose full sets
-    have ``100 * intersection >= percent * union``, one for each member of a similar group.
+    """Links (a, b) between the members (rep, doc_id, set_key, family, n_shingles) of each family whose
+    full sets have ``100 * intersection >= percent * union``, one for each member of a similar group.
+    ``texts`` (doc_id, text) may have several texts for an id; the one with the member's set counts.
 
-    A family larger than a block is sorted by set size and cut into blocks; each two blocks whose
-    sizes allow the similarity are compared in a task of their own.
+    A family larger than a block is cut into blocks by set size; each two blocks whose sizes allow the
+    similarity are compared in a task of their own.
     """
-    by_size = Window.partitionBy("family").orderBy("n_shingles", "rep").rowsBetween(
-        Window.unboundedPreceding, -1)
-    placed = members.withColumn("block", F.floor(
-        F.coalesce(F.sum(F.col("n_shingles") + 400).over(by_size), F.lit(0)) / block_shingles).cast("int"))
+    placed = _placed(members, block_shingles)
     blocks = placed.groupBy("family", "block").agg(F.min("n_shingles").alias("lo"),
                                                    F.max("n_shingles").alias("hi"))
     other = blocks.select("family", F.col("block").alias("with"), F.col("lo").alias("lo2"))
@@ -184,18 +199,18 @@ def confirm(members: DataFrame, texts: DataFrame, percent: int, words: int,
     seats = (tasks.select("family", "block", F.col("block").alias("one"), "with")
              .union(tasks.where("with > block").select("family", F.col("with").alias("block"),
                                                        F.col("block").alias("one"), "with")))
-    seated = broadcast_if_small(placed.join(seats, ["family", "block"]).groupBy("rep").agg(
+    seated = broadcast_if_small(placed.join(seats, ["family", "block"]).groupBy("rep", "doc_id", "set_key").agg(
         F.collect_list(F.struct("family", "one", "with")).alias("tasks")))
-    rows = (texts.join(seated, "rep").select("rep", "text", F.explode("tasks").alias("t"))
-            .select("rep", "text", "t.*"))
+    rows = (texts.join(seated, "doc_id").select("rep", "set_key", "text", F.explode("tasks").alias("t"))
+            .select("rep", "set_key", "text", "t.*"))
 
     def compare(batch: pd.DataFrame) -> pd.DataFrame:
-        batch = batch.sort_values("rep", ignore_index=True)
-        sets = [shingle_set(x, words) for x in batch["text"]]
+        found = {rep: shingles for rep, key, shingles in zip(
+            batch["rep"], batch["set_key"], (shingle_set(x, words) for x in batch["text"])) if set_digest(shingles) == key}
+        reps, sets = np.array(sorted(found), dtype=np.int64), [found[rep] for rep in sorted(found)]
         common = _overlaps(sets)
         sizes = np.diag(common)
         group = _groups(100 * common >= percent * (sizes[:, None] + sizes[None, :] - common))
-        reps = batch["rep"].to_numpy()
         linked = group != np.arange(len(reps))
         return pd.DataFrame({"a": reps[linked], "b": reps[group[linked]]})
 
@@ -209,24 +224,25 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Documents are linked when ``100 * intersection >= percent * union`` holds for their sets of
     ``words``-word shingles; component_id is the smallest doc_id reachable over links, and kept
     marks the document that has it. A text without words (NULL included) has no shingles and no
-    links. Rows that repeat a doc_id get a row each. A NULL doc_id takes part in no group: its
+    links. Rows that repeat a doc_id get a row each, and each goes by its own text. A NULL doc_id takes part in no group: its
     component_id is NULL and it is kept. An empty table gives no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     sketched = sketch_texts(docs, doc_id, text, words).checkpoint()
     known = sketched.where("doc_id is not null and set_key is not null")
-    classes = known.groupBy("set_key").agg(F.min("doc_id").alias("rep"))
-    # A doc_id that repeats with different texts stands for all of them: its classes are linked.
-    first = (known.join(classes.withColumnRenamed("rep", "doc_id"), ["set_key", "doc_id"])
-             .select(F.col("doc_id").alias("rep"), "n_shingles", "sketch").dropDuplicates(["rep"]))
+    # Each different set is a class with a number of its own, whatever ids its documents have.
+    classes = (known.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+               .withColumn("rep", F.monotonically_increasing_id()).checkpoint())
+    first = (known.join(classes, ["set_key", "doc_id"]).select("rep", "n_shingles", "sketch").dropDuplicates(["rep"]))
     joined = connected_components(families(first, percent / 100))
     members = (joined.select(F.col("node").alias("rep"), F.col("component").alias("family"))
-               .join(first.select("rep", "n_shingles"), "rep"))
+               .join(classes, "rep").join(first.select("rep", "n_shingles"), "rep"))
     texts = (docs.where(F.col(doc_id).isNotNull())
-             .select(F.col(doc_id).cast("bigint").alias("rep"), F.col(text).alias("text")))
-    groups = connected_components(confirm(members, texts, percent, words))
-    named = (classes.join(groups.withColumnRenamed("node", "rep"), "rep", "left")
-             .select("set_key", F.coalesce("component", "rep").alias("component_id"))
+             .select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")))
+    groups = connected_components(confirm(members, texts, percent, words)).withColumnRenamed("node", "rep")
+    smallest = groups.join(classes, "rep").groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    named = (classes.join(groups.join(smallest, "component"), "rep", "left")
+             .select("set_key", F.coalesce("smallest", "doc_id").alias("component_id"))
              # Copies of one text may be a large part of all rows, so each class stands ready in
              # several places and its documents spread over them.
              .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))

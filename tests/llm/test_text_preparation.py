@@ -68,17 +68,37 @@ def test_near_duplicates_equal_brute_force(spark, documents):
 
 
 def test_large_families_are_compared_in_blocks(spark, documents):
-    docs = frame(spark, documents).where("doc_id is not null")
-    members = docs.dropDuplicates(["doc_id"]).select(
-        F.col("doc_id").alias("rep"), F.lit(1).alias("family"), F.lit(1).alias("_")).drop("_")
-    sizes = spark.createDataFrame([(i, len(shingles(x))) for i, x in documents if i], "rep bigint, n_shingles bigint")
-    members = members.join(sizes, "rep")
-    texts = docs.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("rep"), "text")
+    docs = frame(spark, documents).where("doc_id is not null").dropDuplicates(["doc_id"])
+    sets = near_duplicates.sketch_texts(docs, "doc_id", "text", 5).where("n_shingles > 0")
+    members = sets.select(F.col("doc_id").alias("rep"), "doc_id", "set_key", F.lit(1).alias("family"), "n_shingles")
     results = [sorted(map(tuple, components.connected_components(near_duplicates.confirm(
-        members, texts, 85, 5, size)).collect())) for size in (600, 10**9)]
+        members, docs, 85, 5, size)).collect())) for size in (600, 10**9)]
     assert results[0] == results[1] and results[0]
 
 
+def test_blocks_follow_sizes_and_share_equal_ones(spark):
+    rows = [(i, 1, 100 if i < 900 else 200 + i) for i in range(1000)]
+    placed = near_duplicates._placed(frame(spark, rows, "rep bigint, family int, n_shingles bigint"), 50_000).collect()
+    blocks = collections.defaultdict(list)
+    for r in placed:
+        blocks[r.block].append(r.n_shingles)
+    assert len(placed) == 1000 and sorted(blocks) == list(range(len(blocks)))
+    assert all(sum(n + 400 for n in sizes) < 75_000 for sizes in blocks.values())
+    ordered = [blocks[b] for b in sorted(blocks)]
+    assert all(max(x) <= min(y) for x, y in zip(ordered, ordered[1:]))
+
+
+def test_different_texts_with_one_id_keep_their_links(spark):
+    a, b = text(1, 80), text(2, 80)
+    rows = [(1, a), (1, b), (1, b), (5, a + " more"), (7, b + " more"), (9, b + " more words"), (8, text(3, 80))]
+    got = near_duplicates.near_duplicates(frame(spark, rows)).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in got) == [
+        (1, 1, True), (1, 1, True), (1, 1, True), (5, 1, False), (7, 1, False), (8, 8, True), (9, 1, False)]
+    rows = [(3, a), (3, b), (2, a + " more"), (4, b + " more")]
+    got = near_duplicates.near_duplicates(frame(spark, rows)).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(2, 2), (3, 2), (3, 3), (4, 3)]
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 101), (7, 7), (None, 3)]
     got = dict(map(tuple, components.connected_components(frame(spark, links, "a int, b int")).collect()))
