@@ -231,12 +231,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sketched = sketch_texts(docs, doc_id, text, words).checkpoint()
     known = sketched.where("doc_id is not null and set_key is not null")
     # Each different set is a class with a number of its own, whatever ids its documents have.
-    classes = (known.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+    classes = (known.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"))
                .withColumn("rep", F.monotonically_increasing_id()).checkpoint())
-    first = (known.join(classes, ["set_key", "doc_id"]).select("rep", "n_shingles", "sketch").dropDuplicates(["rep"]))
+    first = (known.select("set_key", "doc_id", "sketch").join(classes, ["set_key", "doc_id"])
+             .select("rep", "n_shingles", "sketch").dropDuplicates(["rep"]))
     joined = connected_components(families(first, percent / 100))
     members = (joined.select(F.col("node").alias("rep"), F.col("component").alias("family"))
-               .join(classes, "rep").join(first.select("rep", "n_shingles"), "rep"))
+               .join(classes, "rep"))
     texts = (docs.where(F.col(doc_id).isNotNull())
              .select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")))
     groups = connected_components(confirm(members, texts, percent, words)).withColumnRenamed("node", "rep")
