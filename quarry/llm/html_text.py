@@ -40,17 +40,20 @@ IN_HEAD = frozenset("base basefont bgsound link meta title noframes head".split(
 AROUND = frozenset(("head title nav footer aside form button select menu dialog object canvas audio video "
                     "fieldset datalist").split())
 ROLES = frozenset("navigation banner contentinfo complementary search alert dialog menu menubar form".split())
-NAMES = frozenset(("ad ads adv advert adverts advertisement adsense banner sponsor sponsored promo promotion "
-                   "cookie cookies consent gdpr notice notices notification alert popup modal overlay "
-                   "newsletter subscribe subscription paywall share sharing social sidebar menu nav navbar "
-                   "navigation breadcrumb breadcrumbs pagination pager footer header masthead topbar toolbar "
-                   "related recommended recommendations login signup search widget skip legal disclaimer").split())
-COMMENTS = frozenset("comment comments disqus respond replies discussion".split())
+NOTICES = frozenset(("ad ads adv advert adverts advertisement adsense banner sponsor sponsored promo promotion "
+                     "cookie cookies consent gdpr notice notices notification alert popup modal overlay "
+                     "newsletter subscribe subscription paywall").split())
+LISTS = frozenset(("share sharing social sidebar menu nav navbar navigation breadcrumb breadcrumbs pagination pager "
+                   "footer header masthead topbar toolbar related recommended recommendations login signup search "
+                   "widget skip legal disclaimer replies discussion").split())
+COMMENTS = frozenset("comment comments disqus respond".split())
+# A name with one of these, like "comments-open", tells how a part is set up, not what it is.
+STATES = frozenset("open closed enabled disabled on off no has with without allow".split())
 
 
 class Node:
     __slots__ = ("tag", "names", "parent", "parts", "dropped", "chars", "tags", "link_chars",
-                 "link_tags", "density", "total")
+                 "link_tags", "density", "total", "article", "main", "running", "links", "holds", "holds_part")
 
     def __init__(self, tag: str, parent: Node | None, names: frozenset = frozenset(), dropped: bool = False):
         self.tag, self.parent, self.names, self.dropped = tag, parent, names, dropped
@@ -60,11 +63,18 @@ class Node:
         return (x for x in self.parts if not isinstance(x, str) and not x.dropped)
 
 
+def _names(found: str) -> frozenset:
+    """The words of class names and ids, but for names that tell a state."""
+    names = (frozenset(re.split(r"[^a-z0-9]+", name)) for name in found.split())
+    return frozenset(word for words in names if not words & STATES for word in words)
+
+
 def parse(html: str) -> Node:
     """The page's elements and texts, with missing end tags filled in. Never fails: what is not
     markup is text."""
     root = Node("html", None)
     at, here = 0, root
+    seen = {"html"}  # kinds of elements so far: an end tag of another kind needs no search
     for m in _TOKEN.finditer(html):
         if m.start() > at:
             here = _add_text(here, html[at:m.start()])
@@ -73,7 +83,7 @@ def parse(html: str) -> Node:
         if not tag:
             continue
         if m["end"] or m["end2"]:
-            node = here
+            node = here if tag in seen else None
             while node is not None and node.tag != tag:
                 # An inline end tag doesn't reach beyond the block that it stands in.
                 node = None if tag in INLINE and node.tag not in INLINE else node.parent
@@ -87,8 +97,8 @@ def parse(html: str) -> Node:
         ends, within = CLOSES.get(tag, ((), ()))
         if tag not in INLINE and tag not in VOID:
             ends, within = (*ends, "p"), (*within, "td", "th", "li", "div", "article", "section", "table")
-        node = here
-        while ends and node is not None and node.tag not in within:
+        node = here if seen.intersection(ends) else None
+        while node is not None and node.tag not in within:
             if node.tag in ends:
                 here = node.parent
                 break
@@ -97,10 +107,11 @@ def parse(html: str) -> Node:
         names, hidden = frozenset(), False
         if "=" in rest or "hidden" in rest:
             found = {k.lower(): v.strip("\"'").lower() for k, v in _ATTRIBUTE.findall(rest)}
-            names = frozenset(re.split(r"[^a-z0-9]+", f"{found.get('class', '')} {found.get('id', '')}"))
+            names = _names(f"{found.get('class', '')} {found.get('id', '')}")
             role = found.get("role")
             hidden = bool(_HIDDEN.search(rest)) or role in ROLES and role != tag
         node = Node(tag, here, names, hidden)
+        seen.add(tag)
         here.parts.append(node)
         if tag not in VOID and not rest.endswith("/"):
             here = node
@@ -146,45 +157,54 @@ def text_of(nodes: list[Node]) -> str:
     return " ".join("".join(out).split())
 
 
-def _page_forms(order: list[Node]) -> set[int]:
-    """The forms that hold the article: an article or main part, or most of the page's running text,
-    which is all text but that of links, controls and other surroundings."""
-    if not any(n.tag == "form" for n in order):
-        return set()
-    running, holds = {}, set()
+def _survey(order: list[Node]) -> None:
+    """For every element: the nearest article and main part around it (or itself), whether it holds one or
+    the page's heading, and its characters of running text, which is all text but that of links, controls and
+    other surroundings, and of links."""
+    for node in order:
+        up = node.parent
+        node.article = node if node.tag == "article" else up and up.article
+        node.main = node if node.tag == "main" else up and up.main
     for node in reversed(order):
-        if node.tag in ("article", "main") or any(id(x) in holds for x in node.elements()):
-            holds.add(id(node))
-        aside = node.tag in ("a", "label") or node.tag in AROUND and node.tag != "form"
-        running[id(node)] = 0 if aside else sum(
-            len(x.strip()) if isinstance(x, str) else running.get(id(x), 0) for x in node.parts)
-    return {id(n) for n in order if n.tag == "form" and (
-        id(n) in holds or 2 * running[id(n)] > running[id(order[0])])}
+        own = sum(len(x.strip()) for x in node.parts if isinstance(x, str))
+        inner = list(node.elements())
+        node.holds_part = node.tag in ("article", "main") or any(x.holds_part for x in inner)
+        node.holds = node.holds_part or node.tag == "h1" or any(x.holds for x in inner)
+        node.running, node.links = own + sum(x.running for x in inner), sum(x.links for x in inner)
+        if node.tag == "a":
+            node.running, node.links = 0, node.running + node.links
+        elif node.tag == "label" or node.tag in AROUND and node.tag != "form":
+            node.running = 0
 
 
 def _drop_surroundings(root: Node) -> None:
-    """Leave out menus, headers, footers, notices, adverts, forms and comments. Of a form that holds
-    the article, only the controls go."""
+    """Leave out menus, headers, footers, notices, adverts, forms and comments.
+
+    A name alone drops no article: a part named like a list of links stays if it holds most of the page's
+    running text, or stands in an article and isn't mostly links. Comments and adverts may be longer than the
+    article, so they stay only if there is no other text. Of a form that holds the article, only
+    the controls go."""
     order = _nodes(root)
-    forms = _page_forms(order)
-    holds = {id(n): False for n in order}  # an article, a main part or the page's heading
-    for node in reversed(order):
-        if node.tag in ("article", "main", "h1"):
-            holds[id(node)] = True
-        if holds[id(node)] and node.parent is not None:
-            holds[id(node.parent)] = True
+    _survey(order)
+    form = any(n.tag == "form" and _is_page(n, root) for n in order)
     for node in order:
-        if node.tag in ("html", "body", "main") or id(node) in forms:
+        if node.tag in ("html", "body", "main") or node.tag == "form" and _is_page(node, root):
             continue
-        inside = node.parent
-        while inside is not None and inside.tag not in ("article", "main"):
-            inside = inside.parent
-        if node.tag in AROUND or node.names & COMMENTS or forms and node.tag == "label":
+        inside = node.parent.article or node.parent.main
+        if node.tag in AROUND or form and node.tag == "label":
             node.dropped = True
+        elif node.names & COMMENTS or node.names & NOTICES and not node.holds:
+            node.dropped = root.running > node.running
         elif node.tag == "header":
-            node.dropped = inside is None or not holds[id(node)]
-        elif node.names & NAMES and not holds[id(node)]:
-            node.dropped = True
+            node.dropped = inside is None or not node.holds
+        elif node.names & LISTS and not node.holds:
+            node.dropped = 2 * node.running <= root.running and (
+                not inside and node.tag != "p" or 2 * node.links >= node.running)
+
+
+def _is_page(form: Node, root: Node) -> bool:
+    """Whether a form holds the article: an article or main part, or most of the running text."""
+    return form.holds_part or 2 * form.running > root.running
 
 
 def _measure(order: list[Node]) -> None:
@@ -228,24 +248,22 @@ def main_text(html: str | None) -> str:
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     mark = min(n.density for n in path)
+    on_path, around = {id(n) for n in path}, {id(n) for n in path[1:]}
     chosen = {id(_whole(best))}
     # Other parts of a divided article: blocks beside the best one or its parents that are at least
     # half as dense as the path, and mostly not links.
     chosen |= {id(_whole(n)) for n in order if n.tag not in INLINE and 2 * n.density >= mark and 2 * n.link_chars < n.chars
-               and n.parent is not None and any(n.parent is p for p in path[1:])
-               and not any(n is p for p in path)}
-    top = [n for n in order if id(n) in chosen or _heads(n, chosen)]
-    return text_of(_outermost(top))
+               and id(n.parent) in around and id(n) not in on_path}
+    # With the headings that stand beside a chosen part.
+    beside = {id(n.parent) for n in order if id(n) in chosen}
+    chosen |= {id(n) for n in order if n.tag in ("h1", "h2") and id(n.parent) in beside}
+    return text_of(_outermost(order, chosen))
 
 
 def _whole(node: Node) -> Node:
     """The article that an element belongs to, else the page's main part, else the element."""
-    for tag in ("article", "main"):
-        up = node
-        while up is not None:
-            if up.tag == tag:
-                return up
-            up = up.parent
+    if node.article or node.main:
+        return node.article or node.main
     while node.tag in INLINE or node.tag == "p":
         if node.parent is None or node.parent.tag in ("html", "body"):
             break
@@ -253,20 +271,14 @@ def _whole(node: Node) -> Node:
     return node
 
 
-def _heads(node: Node, chosen: set[int]) -> bool:
-    """Whether a heading stands beside a chosen part."""
-    return node.tag in ("h1", "h2") and node.parent is not None and any(
-        id(x) in chosen for x in node.parent.elements())
-
-
-def _outermost(nodes: list[Node]) -> list[Node]:
-    own, out = {id(n) for n in nodes}, []
-    for node in nodes:
-        up = node.parent
-        while up is not None and id(up) not in own:
-            up = up.parent
-        if up is None:
-            out.append(node)
+def _outermost(order: list[Node], chosen: set[int]) -> list[Node]:
+    """The chosen elements that stand in no other; ``order`` has parents first."""
+    out, covered = [], set()
+    for node in order:
+        if id(node.parent) in covered or id(node) in chosen:
+            covered.add(id(node))
+            if id(node.parent) not in covered:
+                out.append(node)
     return out
 
 

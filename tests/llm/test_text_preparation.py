@@ -203,6 +203,32 @@ def test_a_form_around_the_page_loses_only_its_controls():
     assert html_text.main_text(f"<body><div><p>{SAID}</p></div><form>{controls} Search here</form>") == SAID
 
 
+@pytest.mark.parametrize("page", [
+    "<body><div class='post comments-open'>{}</div>", "<body><article class='post comments-enabled'>{}</article>",
+    "<body><div class='widget-content'>{}</div><div class=sidebar><a href=x>Link</a></div>",
+    "<article>{}</article><div class=comments><article class=comment><p>" + SAID * 9 + "</article></div>",
+    "<body><div class=content>{}</div><div id=comments><p>" + SAID * 40 + "</div>",
+    "<body><div>{}</div><div class='ad box'>" + SAID * 40 + "</div>",
+    "<article>{}<div class=share><a href=x>Send</a> <a href=y>Print</a></div></article>"])
+def test_names_of_parts_drop_no_article(page):
+    parts = f"<p>{SAID}</p><p class='share-price'>The price is 5.</p><p>{SAID}</p>"
+    assert html_text.main_text(page.format(parts)) == f"{SAID} The price is 5. {SAID}"
+
+
+def test_parts_of_an_article_named_like_surroundings_stay():
+    page = f"<article><p>{SAID}</p><ul class=menu><li>Soup<li>Fish</ul><section id=discussion><p>{SAID}</section></article>"
+    assert html_text.main_text(page) == f"{SAID} Soup Fish {SAID}"
+
+
+@pytest.mark.parametrize("unit", ["<h2>Title</h2><p>Some text</p>", "<div><b>", "<b>some text <p>more", "x</i></b></p>", "<li>text"])
+def test_time_follows_the_length_of_a_page(unit):
+    import time
+    html_text.main_text("<body>" + unit * 100)
+    started = time.process_time()
+    html_text.main_text("<body><div>" + unit * 8000 + SAID)
+    assert time.process_time() - started < 5
+
+
 def test_custom_elements_are_not_taken_for_raw_ones():
     page = f"<body><div><svg-icon name=x></svg-icon><p>{SAID}</p><template-card><p>{SAID}</p></template-card></div>"
     assert html_text.main_text(page) == html_text.visible_text(page) == f"{SAID} {SAID}"
