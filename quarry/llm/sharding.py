@@ -37,14 +37,23 @@ def communication_matrix(block_rows: list[int], shard_rows: list[int], seed: int
 
 
 def _hypergeometric(draw: np.random.Generator, good: int, bad: int, taken: int) -> int:
-    """A hypergeometric draw; numpy's own is limited to 10^9 rows, beyond which the normal law
-    with the same mean and variance differs from it by less than one row in a million."""
-    if good + bad < 10**9:
-        return int(draw.hypergeometric(good, bad, taken))
+    """How many of ``taken`` places, drawn from ``good + bad`` without putting back, are good ones.
+
+    The chances of neighbouring numbers have a simple ratio, so they follow from the most likely number on,
+    for populations of any size. Numbers more than 12 standard deviations away have no chance that a
+    floating-point number could add to the others."""
+    low, high = max(0, taken - bad), min(good, taken)
+    if low == high:
+        return low
     total = good + bad
-    mean = taken * (good / total)
-    spread = np.sqrt(mean * (bad / total) * ((total - taken) / max(1, total - 1)))
-    return int(min(max(round(draw.normal(mean, spread)), taken - bad, 0), good, taken))
+    mode = min(max((taken + 1) * (good + 1) // (total + 2), low), high)
+    spread = (taken * (good / total) * (bad / total) * ((total - taken) / max(1, total - 1))) ** 0.5
+    reach = int(12 * spread) + 12
+    k = np.arange(max(low, mode - reach), min(high, mode + reach) + 1, dtype=np.float64)
+    step = np.log(good - k[:-1]) + np.log(taken - k[:-1]) - np.log(k[1:]) - np.log(bad - taken + k[1:])
+    height = np.concatenate([[0.0], np.cumsum(step)])
+    chance = np.cumsum(np.exp(height - height.max()))
+    return int(k[np.searchsorted(chance, draw.random() * chance[-1], side="right")])
 
 
 def assign_shards(rows: DataFrame, key: list[str], shards: int, blocks: int = 512,
@@ -55,8 +64,9 @@ def assign_shards(rows: DataFrame, key: list[str], shards: int, blocks: int = 51
     equally likely. The result depends only on the rows and the seed: blocks are made by a hash
     of the columns in ``key``, so a task that runs again deals out its rows as before. NULL keys
     and repeated rows count as rows like others. An empty table stays empty. Pass narrow rows;
-    the texts themselves can be joined to their shard later.
+    the texts themselves can be joined to their shard later. Columns with the names of the results are replaced.
     """
+    rows = rows.drop("shard", "slot")
     ensure_checkpoint_dir(rows.sparkSession)
     mixed = (rows.withColumn("_order", F.xxhash64(F.lit(seed), *key))
              .withColumn("_block", F.pmod(F.xxhash64(F.lit(seed + 1), *key), F.lit(blocks)).cast("int")))
