@@ -52,23 +52,44 @@ _HARMLESS = (r"\A(?:[0-9]{4}[./-][0-9]{1,2}[./-][0-9]{1,2}|[0-9]{1,2}[./-][0-9]{
 _CONTEXT = 24  # characters before a word that the labelers see
 
 
-def found(text: Column, pattern: str, begin: Column | None = None) -> Column:
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda a, b: a + b)
+
+
+def found(text: Column, pattern: str) -> Column:
     """All matches of a pattern as (start, end, value, before), in code points. ``before`` is the
-    text between the last match and this one."""
-    item = "array<struct<start:int,end:int,value:string,before:string>>"
+    end of the text between the last match and this one.
+
+    A match starts where the parts before it end. Their lengths are added up in blocks, because adding
+    matches to an array one by one copies it each time."""
     parts = F.split(F.regexp_replace(text, f"({pattern})", f"{_MARK}$1{_MARK}"), _MARK)
-    zero = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("before"),
-                    F.array().cast(item).alias("out"))
-
-    def step(state: Column, part: Column) -> Column:
-        end = state["at"] + F.char_length(part)
-        match = F.struct(state["at"].alias("start"), end.alias("end"), part.alias("value"),
-                         state["before"].alias("before"))
-        return F.struct(end.alias("at"), (~state["inside"]).alias("inside"), F.right(part, F.lit(_CONTEXT)).alias("before"),
-                        F.when(state["inside"], F.concat(state["out"], F.array(match)))
-                        .otherwise(state["out"]).cast(item).alias("out"))
-
-    return F.aggregate(parts, zero, step, lambda s: s["out"])
+
+    def listed(parts: Column, sizes: Column, width: Column, starts: Column) -> Column:
+        def match(i: Column) -> Column:
+            block = F.floor(i / width).cast("int")
+            start = F.get(starts, block) + _total(F.slice(sizes, block * width + 1, i - block * width))
+            return _with(start, lambda at: F.struct(
+                at.alias("start"), (at + F.get(sizes, i)).alias("end"), F.get(parts, i).alias("value"),
+                F.right(F.get(parts, i - 1), F.lit(_CONTEXT)).alias("before")))
+
+        # Every second part is a match.
+        return F.transform(F.filter(F.sequence(F.lit(0), F.size(parts) - 1), lambda i: i % 2 == 1), match)
+
+    def placed(parts: Column, sizes: Column, width: Column) -> Column:
+        blocks = F.sequence(F.lit(0), F.floor((F.size(sizes) - 1) / width).cast("int"))
+        sums = F.transform(blocks, lambda b: _total(F.slice(sizes, b * width + 1, width)))
+        starts = _with(sums, lambda s: F.transform(s, lambda _, b: _total(F.slice(s, F.lit(1), b))))
+        return _with(starts, lambda starts: listed(parts, sizes, width, starts))
+
+    matches = _with(parts, lambda p: _with(F.transform(p, F.char_length), lambda sizes: _with(
+        F.ceil(F.sqrt(F.size(sizes))).cast("int"), lambda width: placed(p, sizes, width))))
+    return F.when(text.rlike(pattern), matches).otherwise(F.array().cast(
+        "array<struct<start:int,end:int,value:string,before:string>>"))
 
 
 def _luhn(digits: Column) -> Column:

@@ -151,6 +151,25 @@ def test_shards_are_even_and_repeatable(spark):
     assert matrix.sum(axis=0).tolist() == [7, 7] and matrix.sum(axis=1).tolist() == [5, 0, 9]
 
 
+@pytest.mark.parametrize("good, bad, taken", [(5, 7, 6), (40, 3, 20), (300, 700, 100)])
+def test_draws_follow_the_hypergeometric_law(good, bad, taken):
+    import math
+    import numpy as np
+    draw = np.random.default_rng(3)
+    found = collections.Counter(sharding._hypergeometric(draw, good, bad, taken) for _ in range(20_000))
+    for k in range(taken + 1):
+        chance = math.comb(good, k) * math.comb(bad, taken - k) / math.comb(good + bad, taken)
+        assert abs(found[k] / 20_000 - chance) < 0.015
+
+
+def test_draws_from_trillions_of_rows_have_the_right_mean_and_spread():
+    import numpy as np
+    draw, good, bad, taken = np.random.default_rng(3), 10**12 // 24, 10**12 - 10**12 // 24, 10**9
+    found = np.array([sharding._hypergeometric(draw, good, bad, taken) for _ in range(400)])
+    spread = (taken / 24 * 23 / 24) ** 0.5
+    assert abs(found.mean() - taken / 24) < spread / 4 and 0.85 < found.std() / spread < 1.15
+
+
 def test_tokens_equal_the_whole_text(spark):
     from tokenizers import Tokenizer
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -348,6 +367,13 @@ def test_personal_data_equals_plain_patterns(spark):
     assert personal_data.learn_identifiers(docs.limit(0)) == set()
 
 
+def test_texts_with_many_matches(spark):
+    many = " ".join(f"user{i}@example.org" for i in range(20_000))
+    docs = frame(spark, [(many,), ("a@b.c " * 64,), ("a@b.c " * 65,)], "text string")
+    got = {r.text: [tuple(s) for s in r.spans] for r in personal_data.find_personal_data(docs, []).collect()}
+    assert all(spans == _base_spans(x) for x, spans in got.items()) and len(got[many]) == 20_000
+
+
 def test_corpus_keeps_one_of_two_texts_four_fifths_alike(spark):
     import corpus_pipeline
     words = text(1, 104).split()
