@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.events import identified
 from quarry.operators.joins import join_per_key
+from quarry.session import ensure_checkpoint_dir
 
 
 def visitor_sessions(events: DataFrame, gap_ms: int = 30 * 60 * 1000) -> DataFrame:
@@ -60,3 +61,21 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
         steps, step_times(known, ["cid", "sku"], "action", "timestamp_ms", list(steps)))]
     return (reduce(DataFrame.union, reached).groupBy("sku")
             .agg(*[F.count_if(F.col("step") == name).alias(out) for name, out in steps.items()]))
+
+
+def abandoned_carts(events: DataFrame, as_of_ms: int | None = None, left_for_ms: int = 24 * 60 * 60 * 1000) -> DataFrame:
+    """Products that an identified visitor put in the cart at least ``left_for_ms`` before ``as_of_ms`` and has
+    neither removed nor bought since: (cid, sku, left_at). By default ``as_of_ms`` is the time of the latest event;
+    later events are ignored. Where a product is added and taken out at the same time, it counts as taken out.
+    Letter case of products and actions doesn't matter; events that lack a field are left out."""
+    ensure_checkpoint_dir(events.sparkSession)
+    at, action = F.col("timestamp_ms"), F.lower("action")
+    known = events.where(identified(events) & at.isNotNull() & F.col("sku").isNotNull() & action.isNotNull())
+    if as_of_ms is not None:
+        known = known.where(at <= as_of_ms)
+    step = F.when(action.isin("add_cart", "remove_cart", "purchase"), F.struct(at.alias("at"), (action != "add_cart").alias("gone")))
+    carts = known.groupBy("cid", F.upper("sku").alias("sku")).agg(F.max(step).alias("step"), F.max(at).alias("seen")).checkpoint()
+    if as_of_ms is None:
+        as_of_ms = carts.agg(F.max("seen")).first()[0]
+    return (carts.where(~F.col("step.gone") & (F.col("step.at") <= F.lit(as_of_ms) - left_for_ms))
+            .select("cid", "sku", F.timestamp_millis("step.at").alias("left_at")))

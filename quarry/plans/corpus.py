@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import DEFAULT_STOPWORDS, header_id
 from quarry.operators import text as ops
+from quarry.operators.recommend import similar_items
 from quarry.session import scratch_path
 from quarry.sources.files import read_table
 from quarry.sources.sinks import sink_key_value, sink_single_file
@@ -97,6 +98,14 @@ def tfidf_top_terms(spark: SparkSession, folder: str, stopwords=DEFAULT_STOPWORD
     return ops.top_terms(_scores(spark, folder, stopwords), k)
 
 
+def similar_documents(spark: SparkSession, folder: str, stopwords=DEFAULT_STOPWORDS, k: int = 5) -> DataFrame:
+    """The k documents most alike to every document of the headed corpus, by the cosine of their term scores.
+    Terms that all documents hold have score 0 and pair nothing."""
+    scores = _scores(spark, folder, stopwords).where("tfidf > 0")
+    return (similar_items(scores, k, user="word", item="doc_id", rating="tfidf").where("similarity > 0")
+            .select("doc_id", F.col("rank").cast("int").alias("rank"), "similar_id", "similarity"))
+
+
 def whole_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every corpus file as one row of text, lines in order."""
     return ops.whole_files(_lines(spark, folder))
@@ -261,6 +270,17 @@ SELECT doc_id, CAST(rank AS INTEGER) AS rank, word, tfidf FROM (
 WHERE rank <= 10
 """
 
+SIMILAR_DOCUMENTS_SQL = f"""
+WITH {_HEADED_SQL}, {_TERMS_SQL}, {_SCORES_SQL},
+  norms AS (SELECT doc_id, sqrt(sum(tfidf * tfidf)) AS norm FROM scores GROUP BY doc_id),
+  dots AS (SELECT a.doc_id, b.doc_id AS similar_id, sum(a.tfidf * b.tfidf) AS dot
+           FROM scores a JOIN scores b ON a.word = b.word AND a.doc_id <> b.doc_id GROUP BY 1, 2),
+  alike AS (SELECT d.doc_id, similar_id, round(dot / (n.norm * s.norm), 6) AS similarity
+            FROM dots d JOIN norms n ON n.doc_id = d.doc_id JOIN norms s ON s.doc_id = similar_id WHERE dot > 0)
+SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY similarity DESC, similar_id) AS INTEGER) AS rank, similar_id, similarity
+FROM alike WHERE similarity > 0 QUALIFY rank <= 5
+"""
+
 WHOLE_FILE_DOCUMENTS_SQL = """
 SELECT file_name, count(*) AS n_lines, string_agg(value, chr(10) ORDER BY line_no) AS text
 FROM corpus_lines GROUP BY file_name

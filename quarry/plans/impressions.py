@@ -65,6 +65,11 @@ def product_conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return visits.conversion_funnel(_delivered_once(spark, folder).checkpoint())
 
 
+def abandoned_carts(spark: SparkSession, folder: str, as_of_ms: int | None = None) -> DataFrame:
+    """Products that identified visitors left in their carts for a day or longer."""
+    return visits.abandoned_carts(_events(spark, folder), as_of_ms)
+
+
 _DECODE_SQL = """
   obj AS (
     SELECT file_name, line_no, j, coalesce(json_type(j) = 'OBJECT', false)
@@ -133,3 +138,13 @@ WITH once AS (SELECT min(file_name) AS file_name, min(line_no) AS line_no, value
 SELECT make_timestamp((timestamp_ms - timestamp_ms % 3600000) * 1000) AS hour_start, action, count(*) AS n
 FROM ev WHERE timestamp_ms IS NOT NULL AND action IS NOT NULL GROUP BY 1, 2
 """
+
+ABANDONED_CARTS_SQL = f"""
+WITH {_DECODE_SQL},
+  seen AS (SELECT cid, upper(sku) AS sku, lower(action) AS action, timestamp_ms AS t FROM ev
+           WHERE timestamp_ms IS NOT NULL AND cid <> 'anonymous' AND sku IS NOT NULL AND action IS NOT NULL),
+  latest AS (SELECT DISTINCT ON (cid, sku) cid, sku, action, t FROM seen
+             WHERE action IN ('add_cart', 'remove_cart', 'purchase') ORDER BY cid, sku, t DESC, action = 'add_cart')
+SELECT cid, sku, make_timestamp(t * 1000) AS left_at FROM latest
+WHERE action = 'add_cart' AND t <= (SELECT max(t) FROM seen) - 86400000
+"""

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import places as ops
+from quarry.operators.nearest import nearest_places
 from quarry.operators.stats import crosstab, describe_columns
 from quarry.sources.files import read_table
 
@@ -55,6 +56,12 @@ def assign_neighborhood(spark: SparkSession, folder: str) -> DataFrame:
     return ops.assign_neighborhood(_sites(spark, folder), _areas(spark, folder))
 
 
+def nearest_parking_sites(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The k nearest other sites of every parking site; points that aren't on the globe count as missing."""
+    points = ops.site_points(_sites(spark, folder))
+    return nearest_places(points.where("latitude between -90 and 90 and longitude between -180 and 180"), k)
+
+
 def owner_facilities(spark: SparkSession, folder: str, owner: str = "MUNIPARK") -> DataFrame:
     """One owner's sites with neighbourhood, types and capacities, largest first."""
     return ops.owner_facilities(_sites(spark, folder), _areas(spark, folder), owner)
@@ -165,3 +172,14 @@ SELECT neighborhood, avg(regcap) AS avg_regcap FROM facilities
 WHERE neighborhood <> 'N/A' AND regcap IS NOT NULL
 GROUP BY neighborhood ORDER BY avg_regcap DESC, neighborhood LIMIT 20
 """
+
+NEAREST_PARKING_SITES_SQL = f"""
+WITH {_POINTS_SQL},
+  p AS (SELECT DISTINCT facility_id AS id, radians(latitude) AS lat, radians(longitude) AS lon FROM pts
+        WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+  d AS (SELECT a.id, b.id AS near_id, CAST(floor(0.5 + 12742000 * asin(sqrt(least(1, sin((b.lat - a.lat) / 2) ** 2
+               + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2)))) AS BIGINT) AS distance_m
+        FROM p a JOIN p b ON a.id <> b.id)
+SELECT id AS facility_id, CAST(row_number() OVER (PARTITION BY id ORDER BY distance_m, near_id) AS INTEGER) AS rank, near_id, distance_m
+FROM d QUALIFY rank <= 3
+"""
