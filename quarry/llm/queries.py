@@ -57,9 +57,10 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents that contain at least four fifths of a benchmark item, with the item."""
+    """The documents that contain at least four fifths of a benchmark item, with the item. Items of any
+    length are looked for."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return (decontaminate.find_leaks(docs, read_table(spark, folder, "benchmark"))
+    return (decontaminate.find_leaks(docs, read_table(spark, folder, "benchmark"), shortest=1)
             .select("doc_id", "item_id", "containment"))
 
 

@@ -115,6 +115,31 @@ def test_leaks_equal_brute_force(spark, documents):
     assert got == want and len(want) > 12
 
 
+def test_short_items_inside_long_documents_equal_brute_force(spark):
+    opening = text(7, 30)
+    docs = [(i, f"{opening} {text(i, 60)}") for i in range(6)] + [(6, "Yes"), (7, "oh yes \n indeed so"), (8, None), (9, "two yes")]
+    docs += [(10, text(3, 40) + " OH yes indeed so it is")]
+    items = [(0, "yes"), (1, "oh YES indeed"), (2, "yes indeed so it"), (3, "so it is fine"), (4, ""), (5, None)]
+    # Many made-up items with one opening, as the questions of a test may have.
+    items += [(10 + i, f"{' '.join(opening.split()[:8])} {' '.join(text(i, 60).split()[:30])}") for i in range(9)]
+
+    def runs(x, n):
+        words = (x or "").lower().split()
+        return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)}
+
+    for shortest in (1, 3, 5):
+        want = set()
+        for i, q in items:
+            n = min(5, len((q or "").split()))
+            for d, x in docs:
+                whole = n < shortest and len((x or "").split()) != n
+                if n and not whole and 100 * len(runs(q, n) & runs(x, n)) >= 80 * len(runs(q, n)):
+                    want.add((d, i))
+        got = decontaminate.find_leaks(frame(spark, docs), frame(spark, items, "item_id bigint, text string"), shortest=shortest)
+        assert {(r.doc_id, r.item_id) for r in got.collect()} == want and (6, 0) in want
+        assert ((10, 0) in want) == (shortest == 1)
+
+
 def test_url_rules_equal_a_plain_search(spark):
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("a.example.org", "/es/x", "allow"),
              ("com", "/de/", "block"), ("example.org", "/es/", "block")]
@@ -261,12 +286,32 @@ def test_archive_derivatives_name_their_source(spark):
         spark, rows, "record_id string, target_uri string, warc_date string, payload_digest string, block string")).collect()
     by = {(r.refers_to, r.record_type): r for r in out}
     text_record, about = by["<r:1>", "conversion"], by["<r:1>", "metadata"]
-    assert len(out) == 4 and text_record.block == "Hi & ho" and text_record.headers == {"server": "s, t"}
+    assert len(out) == 4 and text_record.block == "Hi & ho" and text_record.headers == [("Server", "s"), ("server", "t")]
     assert text_record.source_payload_digest == about.source_payload_digest == "sha1:X"
     assert text_record.record_id in about.block and by["<r:2>", "conversion"].block == ""
     assert text_record.block_digest == archive.digest(b"Hi & ho")
 
 
+def test_archive_derivatives_keep_source_headers_and_read_bytes(spark):
+    head = ("HTTP/1.1 200 OK\r\nSet-Cookie: a=1; Path=/\r\nContent-Type: text/html; charset=ISO-8859-1\r\n"
+            "X-Long: one\r\n  two\r\nset-cookie: b=2\r\nodd line\r\n\r\n").encode()
+    body = "<p>Café</p>".encode("latin-1") + b"<p>long </p>" * 50_000
+    schema = "record_id string, target_uri string, warc_date string, payload_digest string, block binary, headers int"
+    rows = frame(spark, [("<r:1>", "http://a/", "2020", None, head + body, 1)] * 2, schema)
+    out = archive.build_derivatives(rows).collect()
+    assert len(out) == 4 and len({r.record_id for r in out}) == 2
+    about = next(r for r in out if r.record_type == "metadata")
+    assert [tuple(h) for h in about.headers] == [
+        ("Set-Cookie", "a=1; Path=/"), ("Content-Type", "text/html; charset=ISO-8859-1"), ("X-Long", "one two"),
+        ("set-cookie", "b=2"), ("odd line", "")]
+    assert "http-Set-Cookie: a=1; Path=/\r\n" in about.block and "http-set-cookie: b=2\r\n" in about.block
+    assert about.source_payload_digest == archive.digest(body)
+    plain = next(r.block for r in out if r.record_type == "conversion")
+    assert plain.split() == ["Café"] + ["long"] * 50_000
+    assert archive.build_derivatives(rows.limit(0)).collect() == []
+    assert archive.decode("é".encode(), "no such charset") == "é"
+
+
 def test_toxicity_on_held_out_texts_and_neutral_mentions(spark):
     rows, labels = [], []
     for i in range(600):
