@@ -123,6 +123,26 @@ def test_all_user_recommendations_laws(spark, small):
     assert set(by_user) <= users and len(by_user) > 0
 
 
+@pytest.mark.parametrize("block_users, part_items", [(10_000, 50_000), (7, 5)])
+def test_best_unrated_items_equal_a_plain_search(spark, block_users, part_items):
+    class Model:  # user 0 rated nearly everything; items 3 and 4 are equal, item 39 is no candidate
+        userFactors = spark.createDataFrame([(u, [1.0, u / 8]) for u in range(30)], "id int, features array<float>")
+        itemFactors = spark.createDataFrame([(i, [j % 7 / 4, j % 5 / 4]) for i in range(40) for j in [3 if i == 4 else i]],
+                                            "id int, features array<float>")
+
+    rated = {(0, i) for i in range(2, 40)} | {(u, (u * 7 + j) % 40) for u in range(1, 29) for j in range(u % 6)}
+    got = ops.recommend_unrated_for_all(
+        Model, spark.createDataFrame(sorted(rated) * 2, "u int, i int"), spark.range(39).select(F.col("id").cast("int").alias("i")),
+        "u", "i", 4, block_users, part_items).collect()
+    users = {r.id: r.features for r in Model.userFactors.collect()}
+    items = {r.id: r.features for r in Model.itemFactors.collect() if r.id != 39}
+    expected = []
+    for u, f in users.items():
+        left = sorted((-(f[0] * g[0] + f[1] * g[1]), i) for i, g in items.items() if (u, i) not in rated)
+        expected += [(u, rank, i, -s) for rank, (s, i) in enumerate(left[:4], 1)]
+    assert sorted(map(tuple, got)) == expected
+
+
 def test_training_error_below_variance(spark, small):
     r = plan.als_training_error(spark, small).first()
     public = spark.read.parquet(f"{small}/ratings.parquet").where("user_id <> 0")
