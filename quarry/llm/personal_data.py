@@ -8,8 +8,9 @@ agreement over the whole corpus how far each can be trusted, and a classifier of
 on the resulting probabilities. All that these steps need are counts by pattern of votes and form,
 a table whose size does not depend on the corpus.
 
-Numbers and identifiers written in groups are candidates too. Most numbers in a corpus are harmless,
-so agreement says little about them: they are judged by their form and the field name before them.
+Numbers and identifiers written in groups are candidates too, with labelers of their own. Most numbers in a
+corpus are harmless, so what their labelers were taken for at first counts as much as all votes seen, a
+labeler without an opinion says nothing, and the share of personal numbers is given rather than estimated.
 """
 
 from __future__ import annotations
@@ -137,36 +138,49 @@ def _signature(m: Column) -> Column:
                     F.when(digits * 2 >= size, "D").otherwise("d"))
 
 
-def _personal_number(m: Column) -> Column:
-    """Whether more speaks for a number than against it: its form (for, against or neither) and a
-    field name before it (for)."""
-    name = F.regexp_extract(F.lower(m["before"]), r"([\p{L}]+)(?:[^\p{L}]+(?:number|no|nr|num|nummer|número|numéro))?[^\p{L}]*\z", 1)
-    form = F.when(m["value"].rlike(_HARMLESS), -1).when(m["value"].rlike(_PERSONAL), 1).otherwise(0)
-    return form + F.when(name.isin(*NUMBER_FIELDS), 1).otherwise(0) > 0
+def _number_signature(m: Column) -> Column:
+    """Votes of the three labelers on a number or grouped identifier, after a mark for its sort."""
+    value, before = m["value"], F.lower(m["before"])
+    numbered = r"(?:number|no|nr|num|nummer|número|numéro)"
+    name = F.regexp_extract(before, rf"([\p{{L}}]+)(?:[^\p{{L}}]+{numbered})?[^\p{{L}}]*\z", 1)
+    form = F.when(value.rlike(_HARMLESS), "0").when(value.rlike(_PERSONAL), "2").otherwise("1")
+    gazetteer = F.when(name.isin(*NUMBER_FIELDS), "2").when(name == "", "1").otherwise("0")
+    context = F.when(before.rlike(rf"(?:[=:#]|(?<!\p{{L}}){numbered}\.?)\s*\z"), "2").when(
+        before.rlike(r"\p{L}\s\z"), "0").otherwise("1")
+    return F.concat(F.lit("#"), form, gazetteer, context)
+
+
+# How often a labeler votes yes (2), nothing (1) or no (0) on an identifier and on anything else, at first.
+Votes = tuple[dict[str, float], dict[str, float]]
+WORD_VOTES: list[Votes] = [({"2": .7, "1": .2, "0": .1}, {"2": .1, "1": .2, "0": .7})] * 3
+NUMBER_VOTES: list[Votes] = [({"2": .8, "1": .19, "0": .01}, {"2": .01, "1": .59, "0": .4}),
+                             ({"2": .6, "1": .1, "0": .3}, {"2": .01, "1": .2, "0": .79}),
+                             ({"2": .5, "1": .1, "0": .4}, {"2": .15, "1": .15, "0": .7})]
 
 
-def estimate(counts: dict[str, int], labelers: int = 3, rounds: int = 50) -> dict[str, float]:
+def estimate(counts: dict[str, int], first: list[Votes] = WORD_VOTES, seen_before: float = 10,
+             share: float | None = None, silent: str = "", rounds: int = 50) -> dict[str, float]:
     """The probability that a candidate with a given signature is an identifier, by EM over two
-    classes in which the labelers vote independently. Each labeler starts as right in four of five
-    votes, which also counts as ten votes seen before, so that few data change little."""
-    votes = "012"
-    share = 0.5
-    chance = [{1: {"2": .7, "1": .2, "0": .1}, 0: {"2": .1, "1": .2, "0": .7}} for _ in range(labelers)]
-    prior = [{c: dict(v) for c, v in x.items()} for x in chance]
+    classes in which the labelers vote independently. ``first`` says how each labeler votes at first, which also
+    counts as ``seen_before`` votes, so that few data change little. The share of identifiers is estimated
+    unless given. ``silent`` names a vote that says nothing about the class."""
+    yes_share, total = share or 0.5, sum(counts.values())
+    chance = [tuple(dict(c) for c in x) for x in first]
     sure: dict[str, float] = {}
     for _ in range(rounds):
         for s in counts:
-            yes, no = share, 1 - share
-            for i in range(labelers):
-                yes, no = yes * chance[i][1][s[i]], no * chance[i][0][s[i]]
+            yes, no = yes_share, 1 - yes_share
+            for vote, (if_yes, if_no) in zip(s, chance):
+                if vote != silent:
+                    yes, no = yes * if_yes[vote], no * if_no[vote]
             sure[s] = yes / (yes + no)
-        total = sum(counts.values())
-        share = (sum(n * sure[s] for s, n in counts.items()) + 5) / (total + 10)
-        for i in range(labelers):
+        if share is None:
+            yes_share = (sum(n * sure[s] for s, n in counts.items()) + 5) / (total + 10)
+        for i, start in enumerate(first):
             for c in (0, 1):
-                seen = {v: 10 * prior[i][c][v] + sum(
-                    n * (sure[s] if c else 1 - sure[s]) for s, n in counts.items() if s[i] == v) for v in votes}
-                chance[i][c] = {v: x / sum(seen.values()) for v, x in seen.items()}
+                votes = {v: seen_before * start[c][v] + sum(
+                    n * (1 - sure[s] if c else sure[s]) for s, n in counts.items() if s[i] == v) for v in "012"}
+                chance[i][c].update({v: x / sum(votes.values()) for v, x in votes.items()})
     return sure
 
 
@@ -188,6 +202,13 @@ def train(counts: dict[str, int], sure: dict[str, float], rounds: int = 500) ->
     return {s for s in counts if score(s) >= 0.5}
 
 
+def personal_numbers(counts: dict[str, int]) -> set[str]:
+    """The signatures of numbers to accept. Each counts once for the classifier: the many harmless numbers
+    would drown the others."""
+    sure = estimate(counts, NUMBER_VOTES, seen_before=max(100, sum(counts.values())), share=0.2, silent="1")
+    return train(dict.fromkeys(counts, 1), sure)
+
+
 def _readable(text: Column) -> Column:
     """The text without NULL and without the character that marks matches."""
     text = F.coalesce(text, F.lit(""))
@@ -196,17 +217,21 @@ def _readable(text: Column) -> Column:
 
 def learn_identifiers(docs: DataFrame, text: str = "text") -> set[str]:
     """Count all candidates of the corpus by signature and return the signatures to accept."""
-    rows = docs.select(_readable(F.col(text)).alias("_t")).select(_candidates(F.col("_t")).alias("found"))
-    signed = rows.select(F.explode_outer("found").alias("m")).where("m is not null")
-    counts = {r[0]: r[1] for r in signed.groupBy(_signature(F.col("m")).alias("s")).count().collect()}
-    return train(counts, estimate(counts))  # at most 27 x 6 signatures
+    rows = docs.select(_readable(F.col(text)).alias("_t")).select(F.concat(
+        F.transform(_candidates(F.col("_t")), _signature),
+        F.transform(_candidates(F.col("_t"), NUMBER), _number_signature)).alias("found"))
+    counts = {r[0]: r[1] for r in rows.select(F.explode("found").alias("s")).groupBy("s").count().collect()}
+    words = {s: n for s, n in counts.items() if s[0] != "#"}  # at most 27 x 6 signatures
+    numbers = {s[1:]: n for s, n in counts.items() if s[0] == "#"}  # at most 27
+    return train(words, estimate(words)) | {f"#{s}" for s in personal_numbers(numbers)}
 
 
 def find_personal_data(docs: DataFrame, accepted: Iterable[str], text: str = "text",
                        out: str = "spans") -> DataFrame:
     """Add all spans (start, end, kind) of every text, by start and then in the order of KINDS.
 
-    Positions are in code points, the end exclusive. Spans of one kind don't overlap; identifiers
+    ``accepted`` are the signatures from ``learn_identifiers``; without any, only the exact patterns are
+    found. Positions are in code points, the end exclusive. Spans of one kind don't overlap; identifiers
     overlap no other span. NULL and empty texts have no spans.
     """
     accepted = list(accepted)
@@ -216,13 +241,14 @@ def find_personal_data(docs: DataFrame, accepted: Iterable[str], text: str = "te
     def apart(m: Column) -> Column:
         return ~F.exists("_base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
 
-    def spans(pattern: str, judge: Callable[[Column], Column]) -> Column:
-        return F.transform(F.filter(_candidates(F.col("_t"), pattern), lambda m: judge(m) & apart(m)), lambda m: F.struct(
+    def spans(pattern: str, signature: Callable[[Column], Column]) -> Column:
+        kept = F.filter(_candidates(F.col("_t"), pattern), lambda m: signature(m).isin(*accepted) & apart(m))
+        return F.transform(kept, lambda m: F.struct(
             m["start"].alias("start"), m["end"].alias("end"), F.lit(KINDS[4]).alias("kind"))).cast(f"array<{SPAN}>")
 
     rank = F.create_map(*[x for i, k in enumerate(KINDS) for x in (F.lit(k), F.lit(i))])
-    words = [spans(CANDIDATE, lambda m: _signature(m).isin(*accepted))] if accepted else []
-    every = F.concat("_base", *words, spans(NUMBER, _personal_number))
+    learned = [spans(CANDIDATE, _signature), spans(NUMBER, _number_signature)] if accepted else []
+    every = F.concat("_base", *learned)
     keyed = F.transform(every, lambda s: F.struct(s["start"].alias("start"), rank[s["kind"]].alias("rank"),
                                                   s["end"].alias("end"), s["kind"].alias("kind")))
     return rows.withColumn(out, F.transform(F.sort_array(keyed), lambda s: F.struct(

@@ -434,12 +434,21 @@ def test_numbers_and_grouped_identifiers_are_masked(spark):
     hidden = ["ssn: 123-45-6789", "account 12345678", "Konto-Nr. 1234 5678", "passport number 123456789",
               "pay to DE89 3704 0044 0532 0130 00", "call 555-123-4567", "Tel. (030) 1234567", "account 12345678 90th"]
     plain = ["on 2024-01-15", "from 1914-1918", "id 2024-01-15", "about 10 000 000", "see 9807915762804490", "v 1.2.3.4567890"]
-    rows = personal_data.find_personal_data(frame(spark, [(x + " then.",) for x in hidden + plain], "text string"), [])
+    docs = frame(spark, [(x + " then.",) for x in hidden + plain], "text string")
+    rows = personal_data.find_personal_data(docs, personal_data.learn_identifiers(docs))
     got = [r[0] for r in rows.select(personal_data.mask(F.col("text"), F.col("spans"))).collect()]
     assert ["[identifier]" in x for x in got] == [True] * len(hidden) + [False] * len(plain), got
     assert got[0] == "ssn: [identifier] then." and got[4] == "pay to [identifier] then."
 
 
+@pytest.mark.parametrize("harmless", [0, 1_000, 10**9])
+def test_rare_personal_numbers_are_told_from_many_harmless_ones(harmless):
+    # Votes of form, field name and context: 2 for, 0 against, 1 none.
+    personal, plain = ["222", "122", "120", "200", "202"], ["000", "020", "100", "102", "111", "010"]
+    counts = dict.fromkeys(personal, 3) | dict.fromkeys(plain, 3) | {"100": 3 + harmless, "000": 3 + harmless // 2}
+    assert personal_data.personal_numbers(counts) == set(personal)
+
+
 def test_corpus_keeps_different_texts_with_one_id_or_none(spark):
     import corpus_pipeline
     a, b, c = (text(i, 80) for i in (1, 2, 3))
