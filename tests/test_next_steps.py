@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from quarry.operators import baskets, demand, nearest, visits
+from quarry.operators.recommend import similar_items
 from quarry.plans import corpus, impressions, parking, retail
 
 QUERIES = [(retail, "recommend_products"), (retail, "customer_retention"), (impressions, "abandoned_carts"),
@@ -31,6 +32,14 @@ def test_recommendations_do_not_depend_on_tiles(spark, small):
     assert baskets.recommend_products(purchases.limit(0)).collect() == []
 
 
+def test_documents_that_share_words_are_compared_in_blocks(spark):
+    draw = random.Random(4)  # made-up scores: ten words in every document, so that all documents share words
+    rows = [(f"d{d}", f"w{w}", draw.random() + 0.1) for d in range(700) for w in range(10)]
+    scores = spark.createDataFrame(rows, "doc_id string, word string, tfidf double")
+    whole, parts = [sorted(map(tuple, similar_items(scores, 5, "word", "doc_id", "tfidf", block_ratings=n).collect())) for n in (7000, 900)]
+    assert whole == parts and len(whole) == 3500 and {r[4] for r in whole} == {10}
+
+
 def test_forecast_beats_the_month_before_and_ignores_the_future(spark, medium):
     purchases = spark.read.parquet(f"{medium}/purchases.parquet")
     rows = {r.upc: r for r in demand.demand_forecast(purchases).collect()}
