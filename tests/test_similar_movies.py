@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from conftest import assert_same_rows
@@ -40,3 +41,22 @@ def test_the_latest_rating_counts(spark):
     rows = [(1, 1, 3.0, 5), (1, 1, 4.0, 9), (1, 1, 2.0, 9), (1, 2, 0.0, 9), (2, 1, 1.0, 1), (2, 1, 1.0, 1)]
     got = recommend.latest_ratings(spark.createDataFrame(rows, "user_id int, movie_id int, rating double, rated_at bigint"))
     assert sorted(map(tuple, got.collect())) == [(1, 1, 4.0), (2, 1, 1.0)]
+
+
+@pytest.mark.parametrize("block_ratings", [8_000_000, 20_000])
+def test_blocks_of_items_lose_no_pair(spark, block_ratings):
+    draw = np.random.default_rng(5)
+    table = draw.integers(1, 6, (220, 2500)) * (draw.random((220, 2500)) < 0.01)
+    table[:12] = draw.integers(1, 6, (12, 2500))  # users who rated everything
+    user, movie = np.nonzero(table)
+    rows = pd.DataFrame({"user_id": user, "movie_id": movie, "rating": table[user, movie].astype(float)})
+    got = recommend.similar_items(spark.createDataFrame(rows), 3, block_ratings=block_ratings).toPandas()
+    norm = np.sqrt((table**2).sum(axis=0))
+    alike = np.floor((table.T.astype(float) @ table) / (norm[:, None] * norm) * 1e6 + 0.5)
+    np.fill_diagonal(alike, -1)
+    best = np.argsort(-alike, axis=1, kind="stable")[:, :3]
+    got = got.sort_values(["movie_id", "rank"])
+    assert got["similar_id"].tolist() == best.ravel().tolist()
+    assert np.allclose(got["similarity"], np.take_along_axis(alike, best, 1).ravel() / 1e6, atol=1e-9)
+    rated = (table > 0).astype(int)
+    assert got["n_users"].tolist() == np.take_along_axis(rated.T @ rated, best, 1).ravel().tolist()
