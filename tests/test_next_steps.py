@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +42,20 @@ def test_documents_that_share_words_are_compared_in_blocks(spark):
     assert whole == parts and len(whole) == 3500 and {r[4] for r in whole} == {10}
 
 
+@pytest.mark.parametrize("most_scores", [1, 60, 4_000_000])
+def test_products_are_scored_for_many_customers_at_once(most_scores):
+    draw = np.random.default_rng(6)
+    weight = np.triu(draw.integers(0, 4, (30, 30)), 1)
+    weight += weight.T
+    bought = draw.random((50, 30)) < 0.1
+    customer, item = np.nonzero(bought)
+    rows = [(u, np.flatnonzero(w), w[w > 0]) for u, w in enumerate(weight) if w.any()]
+    got = baskets._best_in_part(3, most_scores)(pd.DataFrame({"c": customer, "u": item}), pd.DataFrame(rows, columns=["u", "v", "w"]))
+    score = np.where(bought, 0, bought.astype(int) @ weight)
+    want = [(c, v, score[c, v]) for c in range(50) for v in np.argsort(-score[c], kind="stable")[:3] if score[c, v]]
+    assert list(got.itertuples(index=False, name=None)) == want
+
+
 def test_forecast_beats_the_month_before_and_ignores_the_future(spark, medium):
     purchases = spark.read.parquet(f"{medium}/purchases.parquet")
     rows = {r.upc: r for r in demand.demand_forecast(purchases).collect()}
