@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import recommend as ops
+from quarry.operators.factors import fit_users, training_error
 from quarry.session import scratch_path
 from quarry.sources.files import read_table
 from quarry.sources.sinks import sink_single_file
@@ -135,8 +136,7 @@ def als_training_error(spark: SparkSession, folder: str) -> DataFrame:
     """Error of a large-rank model on the public ratings it was trained on."""
     public = _public(_ratings(spark, folder))
     rank, iters, reg = TRAINING_ERROR_ALS
-    model = ops.train_als(public, "user_id", "movie_id", "rating", rank, iters, reg, ALS_SEED)
-    return ops.training_error(model, public)
+    return training_error(fit_users(public, "user_id", "movie_id", "rating", rank, iters, reg, ALS_SEED))
 
 
 def similar_movies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
