hourly_traffic_report: parse each log line once

Symptom: hourly_traffic_report spent most of its CPU on regular expressions, far more than one pass over the lines needs.
Evidence: the filter on real times was moved before the parsing and repeated it for every part of the time: 38 regular expressions a line in that filter alone.
Fix: lines without a real time are left out after the first sum per host and hour, so no filter repeats the parsing; the parts of a time are cut at their fixed places.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 565 -> 234 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 44 -> 14 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 2648 -> 680 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 121 -> 28 s, peak JVM execution memory of a task 370 -> 370 MB; with hot keys, at 1 GB of input CPU 594 -> 226 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 46 -> 13 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -35,34 +35,35 @@ def top_paths(parsed: DataFrame, k: int = 20) -> DataFrame:
 
 
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
-LOG_TIME = (r"\A\[([0-9]{2})/(" + "|".join(MONTHS) + r")/([0-9]{4}):([0-9]{2}):([0-5][0-9]):([0-5][0-9]) "
-            r"([+-])([01][0-9]|2[0-3])([0-5][0-9])\]\z")
+LOG_TIME = (r"\A\[[0-9]{2}/(" + "|".join(MONTHS) + r")/[0-9]{4}:[0-9]{2}:[0-5][0-9]:[0-5][0-9] "
+            r"[+-]([01][0-9]|2[0-3])[0-5][0-9]\]\z")
 
 
 def log_time(text: Column) -> Column:
     """Epoch seconds of a time written exactly like ``[31/Jan/2014:23:10:00 -0800]``, with the offset
-    applied; NULL for other texts and for times that don't exist."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, LOG_TIME, i)
+    applied; NULL for other texts and for times that don't exist. Each part has its fixed place in such a text."""
+    def number(start: int, length: int = 2) -> Column:
+        return F.substring(text, start, length).try_cast("int")
 
-    def number(i: int) -> Column:
-        return part(i).try_cast("int")
-
-    month = F.array_position(F.array(*map(F.lit, MONTHS)), part(2)).cast("int")
-    local = F.unix_seconds(F.try_make_timestamp(number(3), month, number(1), number(4), number(5), number(6), F.lit("UTC")))
-    offset = (number(8) * 60 + number(9)) * 60
-    return F.when(text.rlike(LOG_TIME), local - F.when(part(7) == "-", -offset).otherwise(offset))
+    month = F.array_position(F.array(*map(F.lit, MONTHS)), F.substring(text, 5, 3)).cast("int")
+    local = F.unix_seconds(F.try_make_timestamp(number(9, 4), month, number(2), number(14), number(17), number(20), F.lit("UTC")))
+    offset = (number(24) * 60 + number(26)) * 60
+    return F.when(text.rlike(LOG_TIME), local - F.when(F.substring(text, 23, 1) == "-", -offset).otherwise(offset))
 
 
 def hourly_traffic(parsed: DataFrame) -> DataFrame:
     """Load per UTC hour: requests, distinct hosts, server errors and bytes served. The lines of a host in an
-    hour are first summed up in one row, so counting hosts doesn't gather the lines of a busy one."""
+    hour are first summed up in one row, so counting hosts doesn't gather the lines of a busy one.
+
+    Lines without a host or a real time are left out after that first sum. A filter on the lines would be moved
+    before the parsing of their text, and would parse it again for every part of the time."""
     size = F.coalesce(F.col("size").try_cast("bigint"), F.lit(0))
-    at = log_time(F.col("time"))
-    per_host = (parsed.where(F.col("host").isNotNull()).select("host", "status", size.alias("size"), at.alias("at"))
-                .where("at is not null").groupBy((F.col("at") - F.pmod("at", F.lit(3600))).alias("hour"), "host")
-                .agg(F.count("*").alias("n"), F.count_if(F.col("status").rlike(r"\A5[0-9]{2}\z")).alias("errors"),
-                     F.sum("size").alias("bytes")))
+    at = F.when(F.col("host").isNotNull(), log_time(F.col("time")))
+    per_host = (parsed.select("host", "status", size.alias("size"), at.alias("at"))
+                .groupBy((F.col("at") - F.pmod("at", F.lit(3600))).alias("hour"), "host")
+                .agg(F.count("at").alias("n"), F.count_if(F.col("status").rlike(r"\A5[0-9]{2}\z")).alias("errors"),
+                     F.sum(F.when(F.col("at").isNotNull(), F.col("size"))).alias("bytes"))
+                .where("n > 0"))
     return per_host.groupBy(F.timestamp_seconds("hour").alias("hour_start")).agg(
         F.sum("n").alias("n_requests"), F.count("*").alias("n_hosts"), F.sum("errors").alias("n_errors"),
         F.sum("bytes").alias("bytes"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from quarry.operators import logs as log_ops
@@ -106,3 +107,18 @@ def test_log_times_apply_their_offset(spark):
         times, "aabcdefghi", (200, 503, 500, *[200] * 7), (1, "-", 5, *[9] * 7))])
     (row,) = log_ops.hourly_traffic(parse_access_log(lines)).collect()
     assert (row.hour_start.isoformat(), *row[1:]) == ("2014-01-01T07:00:00", 3, 2, 2, 6)
+
+
+def test_hourly_traffic_leaves_out_odd_lines_without_parsing_again(spark):
+    # Made-up log lines for the test, most of them deliberately broken.
+    most = 2 ** 63 - 1
+    lines = _log(spark, [f'a - - [01/Jan/2014:07:10:00 +0000] "GET / HTTP/1.0" 500 {most}',
+                         *[f'a - - [31/Feb/2014:07:10:00 +0000] "GET / HTTP/1.0" 500 {most}'] * 2,
+                         ' - - [01/Jan/2014:08:10:00 +0000] "GET / HTTP/1.0" 200 ', "not a log line", "", None])
+    parsed = parse_access_log(lines, keep_value=False)
+    report = log_ops.hourly_traffic(parsed)
+    assert sorted((r.hour_start.hour, *r[1:]) for r in report.collect()) == [(7, 1, 1, 1, most), (8, 1, 1, 0, 0)]
+    assert log_ops.hourly_traffic(parsed.withColumn("host", F.lit(None).cast("string"))).count() == 0
+    assert log_ops.hourly_traffic(parsed.limit(0)).count() == 0
+    plan = report._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [step for step in plan if "Filter" in step and "value#" in step]
