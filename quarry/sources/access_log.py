hourly_traffic_report: cut log fields with short patterns

Symptom: hourly_traffic_report still spent most of its CPU on parsing lines.
Evidence: every field was taken by the pattern of the whole line, which also searches the referer and agent. On 561,120 lines, four fields took four times the CPU of the match alone.
Fix: the long pattern tells whether a line matches; the first seven fields are then taken by the start of the pattern, up to the end of the field. All log queries share this parsing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 565 -> 234 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 44 -> 14 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 2648 -> 680 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 121 -> 28 s, peak JVM execution memory of a task 370 -> 370 MB; with hot keys, at 1 GB of input CPU 594 -> 226 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 46 -> 13 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # host ident user [time] "request" status size ["referer" "agent"], each field as written.
-ACCESS_LOG_PATTERN = (r'^([^ ]*) ([^ ]*) ([^ ]*) (-|\[[^\]]*\]) ([^ "]*|"[^"]*") (-|[0-9]*) '
-                      r'(-|[0-9]*)(?: ([^ "]*|".*") ([^ "]*|".*"))?\z')
+_FIRST_SEVEN = ('([^ ]*)', '([^ ]*)', '([^ ]*)', r'(-|\[[^\]]*\])', '([^ "]*|"[^"]*")', '(-|[0-9]*)', '(-|[0-9]*)')
+ACCESS_LOG_PATTERN = '^' + ' '.join(_FIRST_SEVEN) + r'(?: ([^ "]*|".*") ([^ "]*|".*"))?\z'
 
 # The same pattern with the space that opens the optional pair captured as group 8, so that
 # a present-but-empty referer can be told from an absent one. Referer and agent move to 9, 10.
@@ -21,17 +21,21 @@ FIELDS = ("host", "identity", "user", "time", "request", "status", "size", "refe
 
 
 def parse_access_log(lines: DataFrame, value: str = "value", keep_value: bool = True) -> DataFrame:
-    """The nine text fields of each line; all NULL when the line does not match in full."""
+    """The nine text fields of each line; all NULL when the line does not match in full.
+
+    A matching line can be read in one way only, so each of the first seven fields is taken by the start of the
+    pattern, up to the end of that field."""
     v = F.col(value)
     matched = v.rlike(MARKED_ACCESS_LOG_PATTERN)
     has_pair = F.regexp_extract(v, MARKED_ACCESS_LOG_PATTERN, 8) == F.lit(" ")
-    groups = {name: i for i, name in enumerate(FIELDS[:7], start=1)}
-    groups.update(referer=9, agent=10)
     cols = []
-    for name in FIELDS:
-        extracted = F.regexp_extract(v, MARKED_ACCESS_LOG_PATTERN, groups[name])
-        present = matched & has_pair if name in ("referer", "agent") else matched
-        cols.append(F.when(present, extracted).alias(name))
+    for i, name in enumerate(FIELDS, start=1):
+        if i <= 7:
+            start = '^' + ' '.join(_FIRST_SEVEN[:i]) + r'(?: |\z)'
+            field = F.when(matched, F.regexp_extract(v, start, i))
+        else:
+            field = F.when(matched & has_pair, F.regexp_extract(v, MARKED_ACCESS_LOG_PATTERN, i + 1))
+        cols.append(field.alias(name))
     front = [v.alias("value")] if keep_value else []
     return lines.select(*front, *cols)
 

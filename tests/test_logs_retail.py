@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from conftest import assert_same_rows
 from quarry.operators import logs as log_ops
 from quarry.operators import retail as retail_ops
 from quarry.plans import logs, retail
-from quarry.sources.access_log import format_access_log, parse_access_log
+from quarry.sources.access_log import MARKED_ACCESS_LOG_PATTERN, format_access_log, parse_access_log
 
 QUERIES = [
     (logs, "parse_access_log", logs.PARSE_ACCESS_LOG_SQL),
@@ -48,6 +51,22 @@ def test_log_fields_keep_quotes_and_absent_pair_is_null(spark):
     assert rows[3].referer == "" and rows[3].agent == ""
 
 
+def test_log_fields_are_those_of_the_whole_pattern(spark):
+    # Made-up log lines for the test: every mix of plain, empty and deliberately odd fields.
+    starts = ["h i u", "  ", '"h - "u']
+    times = ["-", "[]", '[a "b" - c]']
+    requests = ["", "GET", '""', '"GET / - 1"', '"a\nb [x] 200 5"']
+    ends = ["200 5", " ", "- -", "200 - ", '200 5  ', '200 5 - "a" b"', '200 5 "r" "s" "t"', "200 5x", "20- 5"]
+    lines = _log(spark, [" ".join(x) for x in itertools.product(starts, times, requests, ends)] + ["", None])
+    whole = re.compile(MARKED_ACCESS_LOG_PATTERN.replace(r"\z", r"\Z"))
+    for row in parse_access_log(lines).collect():
+        found = whole.search(row.value or "")
+        expected = (*found.groups()[:7], *found.groups()[8:]) if found else (None,) * 9
+        assert tuple(row[1:]) == expected
+    plan = parse_access_log(lines).select("host")._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract(value" in plan and plan.count('".*"') == 2  # the long pattern only tells whether a line matches
+
+
 def test_format_round_trips(spark, small):
     raw = spark.read.parquet(f"{small}/access_log.parquet")
     once = parse_access_log(raw, keep_value=False).where("host is not null")
