@@ -9,7 +9,7 @@ keeps the most frequent ones, and words beyond these fall back to sequences like
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -57,7 +57,7 @@ class LanguageModel:
         for order in ORDERS:
             known = [i for i in map(self.grams.get, sequences(word, order)) if i is not None]
             if known:
-                return self.gram_values[known].mean(axis=0)
+                return np.add.reduce(self.gram_values.take(known, axis=0)) / len(known)
         return None
 
     def scorer(self) -> Callable[[str | None], tuple[str, float]]:
@@ -89,10 +89,11 @@ class LanguageModel:
         return score
 
 
-def _counted(rows: DataFrame, add: Callable[[str, int, Counter], None]) -> DataFrame:
+def _counted(rows: DataFrame, add: Callable[[str, int, defaultdict[str, int]], None]) -> DataFrame:
     """Sum, for each language, what ``add`` counts in all rows (lang, item, n)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, Counter] = {}
+        # Adding to a Counter item by item takes about twice as long.
+        found: defaultdict[str, defaultdict[str, int]] = defaultdict(lambda: defaultdict(int))
 
         def passed_on() -> Iterator[pa.RecordBatch]:
             for lang, counts in found.items():
@@ -103,7 +104,7 @@ def _counted(rows: DataFrame, add: Callable[[str, int, Counter], None]) -> DataF
 
         for batch in batches:
             for lang, item, n in zip(*(batch.column(c).to_pylist() for c in ("lang", "item", "n"))):
-                add(item, n, found.setdefault(lang, Counter()))
+                add(item, n, found[lang])
                 if len(found[lang]) > FLUSH:
                     yield from passed_on()
         yield from passed_on()
@@ -112,11 +113,12 @@ def _counted(rows: DataFrame, add: Callable[[str, int, Counter], None]) -> DataF
             .groupBy("lang", "item").agg(F.sum("n").alias("n")))
 
 
-def _add_words(text: str, n: int, into: Counter) -> None:
-    into.update(words_of(text))
+def _add_words(text: str, n: int, into: defaultdict[str, int]) -> None:
+    for word, times in Counter(words_of(text)).items():
+        into[word] += times
 
 
-def _add_sequences(word: str, n: int, into: Counter) -> None:
+def _add_sequences(word: str, n: int, into: defaultdict[str, int]) -> None:
     for order in ORDERS:
         for x in sequences(word, order):
             into[x] += n

@@ -60,3 +60,15 @@ def test_counts_cover_all_rows(spark, labelled):
     rows = labelled.where("lang is not null").select("lang", F.coalesce("text", F.lit("")).alias("item"), F.lit(1).alias("n"))
     got = language_id._counted(rows, language_id._add_words).collect()
     assert {(r.lang, r["item"]): r.n for r in got} == want
+
+
+def test_sequences_count_as_often_as_their_words(spark):
+    rows = [("aa", "otto", 3), ("aa", "to", 2), ("aa", "to", 2), ("bb", "otto", 1), ("bb", "", 5)]
+    want = collections.Counter()
+    for lang, word, n in rows:
+        for order in language_id.ORDERS:
+            want.update({(lang, x): n * k for x, k in collections.Counter(language_id.sequences(word, order)).items()})
+    frame = spark.createDataFrame(rows, "lang string, item string, n bigint")
+    got = language_id._counted(frame, language_id._add_sequences).collect()
+    assert {(r.lang, r["item"]): r.n for r in got} == want and want["aa", "to "] == 7
+    assert language_id._counted(frame.limit(0), language_id._add_sequences).count() == 0
