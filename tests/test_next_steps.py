@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows
 from quarry.operators import baskets, demand, nearest, visits
 from quarry.operators.recommend import similar_items
+from quarry.operators.stats import rank_top_n
 from quarry.plans import corpus, impressions, parking, retail
 
 QUERIES = [(retail, "recommend_products"), (retail, "customer_retention"), (impressions, "abandoned_carts"),
@@ -108,3 +109,20 @@ def test_nearest_places_anywhere_on_the_globe(spark):
     assert got == {i: sorted((metres(p, q), j) for j, q in enumerate(points) if i != j)[:4] for i, p in enumerate(points)}
     assert nearest.nearest_places(frame.where(F.col("facility_id") < 2)).count() == 2
     assert nearest.nearest_places(frame.limit(0)).count() == 0
+
+
+def test_nearest_places_rank_few_candidates(spark, monkeypatch):
+    """On an even grid, whose points are just too far apart for the smallest cells, no point is ranked against most others."""
+    ranked = []
+
+    def counted(rows, *how):
+        ranked.append(rows.count())
+        return rank_top_n(rows, *how)
+
+    grid = spark.range(400).selectExpr("id as facility_id", "0.00025 * (id div 20) as latitude", "0.00025 * (id % 20) as longitude")
+    usual = nearest.nearest_places(grid)
+    monkeypatch.setattr(nearest, "rank_top_n", counted)
+    found = nearest.nearest_places(grid)
+    assert found.count() == 1200 and sum(ranked) < 60 * 400
+    # The size of the first cells, even below a metre, changes nothing but the work.
+    assert sorted(nearest.nearest_places(grid, first_cell_m=0.5).collect()) == sorted(usual.collect())
